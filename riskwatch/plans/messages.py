@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskwatch.functions.time import utc_date
 from riskwatch.operators import messages as msg
 from riskwatch.operators import reconcile as rc
-from riskwatch.session import run_dir
+from riskwatch.session import read_back, run_dir
 from riskwatch.sources.topics import read_topic
 
 REQUESTS = "request_messages"
@@ -130,6 +130,7 @@ def write_results(rows: DataFrame, path: str) -> None:
 def archive_daily_results(spark: SparkSession, tables_dir: str, archive_path: str | None = None) -> DataFrame:
     """Write the reconciled ledger into date partitions of the result archive."""
     path = archive_path or run_dir(spark, "result_archive")
-    write_results(result_rows(spark, tables_dir), path)
-    return spark.read.parquet(path).select("result_date", "request_id", "TRANSACTION_ID", "TX_FRAUD",
+    rows = result_rows(spark, tables_dir)
+    write_results(rows, path)
+    return read_back(spark, path, rows, ["result_date"]).select("result_date", "request_id", "TRANSACTION_ID", "TX_FRAUD",
                                            "prediction", "answered")

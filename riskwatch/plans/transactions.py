@@ -12,7 +12,7 @@ from riskwatch.functions.missing import replace_missing
 from riskwatch.operators import features as feat
 from riskwatch.operators.transactions import quarantine, unique_transactions
 from riskwatch.operators.windows import DEFAULT_SLICE_MICROS
-from riskwatch.session import run_dir
+from riskwatch.session import read_back, run_dir
 from riskwatch.sources import transactions as src
 
 
@@ -50,8 +50,9 @@ def load_transaction_history(spark: SparkSession, tables_dir: str,
     replaces only the dates it writes and leaves the other dates as they were.
     """
     path = history_path or run_dir(spark, "history")
-    src.write_history(src.load_history(spark, tables_dir, first, last), path)
-    written = spark.read.parquet(path)
+    rows = src.load_history(spark, tables_dir, first, last)
+    src.write_history(rows, path)
+    written = read_back(spark, path, rows, [C.FILE_DATE])
     return (src.in_file_range(written, first, last).select(*C.TRANSACTION_COLUMNS))
 
 

@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _PREFIX = "riskwatch"
 
@@ -62,3 +63,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def new_id() -> str:
     return uuid.uuid4().hex
+
+
+def read_back(spark: SparkSession, path: str, like: DataFrame, partition_cols: list[str] = ()):
+    """Read a table this run wrote, with the schema of the frame it wrote.
+
+    Giving the schema keeps an empty write readable (nothing to infer from)
+    and fixes column types. Partition columns come last, as Spark lists them.
+    """
+    fields = [f for f in like.schema.fields if f.name not in partition_cols]
+    fields += [like.schema[c] for c in partition_cols]
+    return spark.read.schema(StructType(fields)).parquet(path)
