@@ -65,6 +65,14 @@ def new_id() -> str:
     return uuid.uuid4().hex
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def read_back(spark: SparkSession, path: str, like: DataFrame, partition_cols: list[str] = ()):
     """Read a table this run wrote, with the schema of the frame it wrote.
 
