@@ -92,6 +92,10 @@ def publish_topic(spark: SparkSession, messages: DataFrame, folder: str,
     before = {str(p) for p, _ in _files_of(spark, folder)}
     newest = max((t for _, t in _files_of(spark, folder)), default=0)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if max_rows_per_file:
+        # Segments near the cap, without more write tasks than the cluster runs at once.
+        rows = messages.count()
+        parts = max(1, min(-(-rows // int(max_rows_per_file)), 4 * spark.sparkContext.defaultParallelism))
     writer = (messages.select(*[f.name for f in TOPIC_SCHEMA.fields])
               .repartitionByRange(parts, "offset").sortWithinPartitions("offset").write.mode("append"))
     if max_rows_per_file:
