@@ -11,14 +11,20 @@ from riskwatch import columns as C
 
 
 def unique_transactions(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """One row per TRANSACTION_ID, keeping ``cols`` (file_date excluded).
+    """One row per TRANSACTION_ID with ``cols`` of its earliest delivery.
 
-    Copies of a transaction agree in every column except ``file_date``, so
-    the columns are projected first (only they are shuffled) and repeated ids
-    are collapsed with a partial aggregate.
+    A transaction re-delivered in a later file may differ from its first
+    delivery (a time or terminal filled in or lost), so every column is taken
+    from the copy with the smallest ``file_date``. Each column is its own
+    ``min_by`` over fixed-width values, which keeps the aggregate a hash
+    aggregate that combines map-side: a hot id collapses before the shuffle.
     """
-    keep = [c for c in (cols or [c for c in df.columns if c != C.FILE_DATE]) if c != C.TRANSACTION_ID]
-    return df.select(C.TRANSACTION_ID, *keep).dropDuplicates([C.TRANSACTION_ID])
+    keep = [c for c in (cols or [c for c in df.columns if c != C.FILE_DATE])
+            if c not in (C.TRANSACTION_ID, C.FILE_DATE)]
+    order = F.col(C.FILE_DATE)
+    if not keep:
+        return df.select(C.TRANSACTION_ID).distinct()
+    return df.groupBy(C.TRANSACTION_ID).agg(*[F.min_by(F.col(c), order).alias(c) for c in keep])
 
 
 QUARANTINE_REASONS = ("null_datetime", "null_terminal", "repeated")

@@ -21,8 +21,8 @@ def _unique(spark: SparkSession, tables_dir: str, cols=SPLIT_COLUMNS) -> DataFra
 
 
 def _train(spark: SparkSession, tables_dir: str, start, delta_train: int) -> DataFrame:
-    raw = read_transactions(spark, tables_dir).where(sp.in_train_period(start, delta_train))
-    return unique_transactions(raw, SPLIT_COLUMNS)
+    rows = unique_transactions(read_transactions(spark, tables_dir), SPLIT_COLUMNS)
+    return rows.where(sp.in_train_period(start, delta_train))
 
 
 def filter_train_period(spark: SparkSession, tables_dir: str, start=DEFAULT_START,
@@ -92,6 +92,6 @@ def day_index(spark: SparkSession, tables_dir: str, origin: dt.date | str = "202
 def defrauded_customers(spark: SparkSession, tables_dir: str, start=DEFAULT_START,
                         end="2025-04-08T00:00:00") -> DataFrame:
     """Customers with at least one fraud in ``[start, end)`` and their fraud count."""
-    raw = read_transactions(spark, tables_dir).where(F.col(C.TX_FRAUD) == 1)
-    return sp.defrauded_customers(unique_transactions(raw, [C.CUSTOMER_ID, C.TX_DATETIME, C.TX_FRAUD]),
-                                  start, end)
+    rows = unique_transactions(read_transactions(spark, tables_dir),
+                               [C.CUSTOMER_ID, C.TX_DATETIME, C.TX_FRAUD])
+    return sp.defrauded_customers(rows.where(F.col(C.TX_FRAUD) == 1), start, end)

@@ -1,7 +1,11 @@
 -- Weekend and night (hour 0 to 6) flags in UTC.
-WITH u AS (
+WITH tx AS (  -- each transaction as first delivered
+  SELECT * FROM card_transactions
+  QUALIFY row_number() OVER (PARTITION BY TRANSACTION_ID ORDER BY file_date) = 1
+),
+u AS (
   SELECT DISTINCT TRANSACTION_ID, epoch_us(TX_DATETIME) AS us
-  FROM card_transactions WHERE TX_DATETIME IS NOT NULL
+  FROM tx WHERE TX_DATETIME IS NOT NULL
 )
 SELECT TRANSACTION_ID,
        CASE WHEN ((floor(us / 86400000000)::BIGINT + 3) % 7 + 7) % 7 >= 5 THEN 1 ELSE 0 END AS TX_DURING_WEEKEND,

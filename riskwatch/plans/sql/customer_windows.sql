@@ -1,8 +1,12 @@
 -- Count and mean amount of the customer's rows in (t - n days, t], n = 1, 7, 30.
-WITH u AS (
+WITH tx AS (  -- each transaction as first delivered
+  SELECT * FROM card_transactions
+  QUALIFY row_number() OVER (PARTITION BY TRANSACTION_ID ORDER BY file_date) = 1
+),
+u AS (
   SELECT DISTINCT TRANSACTION_ID, CUSTOMER_ID, epoch_us(TX_DATETIME) AS t,
          CASE WHEN TX_AMOUNT = -1 THEN 0.0 ELSE TX_AMOUNT END AS amt
-  FROM card_transactions WHERE TX_DATETIME IS NOT NULL
+  FROM tx WHERE TX_DATETIME IS NOT NULL
 )
 SELECT TRANSACTION_ID,
   count(*) OVER w1 :: DOUBLE AS CUSTOMER_ID_NB_TX_1DAY_WINDOW, avg(amt) OVER w1 AS CUSTOMER_ID_AVG_AMOUNT_1DAY_WINDOW,

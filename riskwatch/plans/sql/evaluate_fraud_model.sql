@@ -1,7 +1,11 @@
 -- Confusion counts and scores of the baseline run against the true labels.
-WITH p AS (SELECT TRANSACTION_ID, max(pred) AS pred FROM run_predictions
+WITH tx AS (  -- each transaction as first delivered
+  SELECT * FROM card_transactions
+  QUALIFY row_number() OVER (PARTITION BY TRANSACTION_ID ORDER BY file_date) = 1
+),
+p AS (SELECT TRANSACTION_ID, max(pred) AS pred FROM run_predictions
            WHERE run_name = 'baseline' AND pred IS NOT NULL GROUP BY TRANSACTION_ID),
-l AS (SELECT DISTINCT TRANSACTION_ID, TX_FRAUD FROM card_transactions),
+l AS (SELECT DISTINCT TRANSACTION_ID, TX_FRAUD FROM tx),
 j AS (SELECT p.pred, l.TX_FRAUD FROM p JOIN l ON p.TRANSACTION_ID = l.TRANSACTION_ID),
 c AS (
   SELECT count(*) FILTER (WHERE pred = 1.0 AND TX_FRAUD = 1) AS tp,

@@ -1,5 +1,9 @@
 -- Calendar period of each transaction from 2025-04-01: 7 days each of train, delay and test.
-WITH u AS (SELECT DISTINCT TRANSACTION_ID, TX_DATETIME FROM card_transactions),
+WITH tx AS (  -- each transaction as first delivered
+  SELECT * FROM card_transactions
+  QUALIFY row_number() OVER (PARTITION BY TRANSACTION_ID ORDER BY file_date) = 1
+),
+u AS (SELECT DISTINCT TRANSACTION_ID, TX_DATETIME FROM tx),
 d AS (SELECT TRANSACTION_ID, CAST(TX_DATETIME AT TIME ZONE 'UTC' AS DATE) AS day FROM u)
 SELECT TRANSACTION_ID,
   CASE WHEN day BETWEEN DATE '2025-04-01' AND DATE '2025-04-07' THEN 'train'

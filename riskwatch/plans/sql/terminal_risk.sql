@@ -1,7 +1,11 @@
 -- Count and fraud rate of the terminal's rows in (t - 7 - n days, t - 7 days], n = 1, 7, 30.
-WITH u AS (
+WITH tx AS (  -- each transaction as first delivered
+  SELECT * FROM card_transactions
+  QUALIFY row_number() OVER (PARTITION BY TRANSACTION_ID ORDER BY file_date) = 1
+),
+u AS (
   SELECT DISTINCT TRANSACTION_ID, TERMINAL_ID, epoch_us(TX_DATETIME) AS t, TX_FRAUD
-  FROM card_transactions WHERE TX_DATETIME IS NOT NULL
+  FROM tx WHERE TX_DATETIME IS NOT NULL
 ), w AS (
   SELECT TRANSACTION_ID, TERMINAL_ID,
     count(*) OVER w1 AS n1, sum(TX_FRAUD) OVER w1 AS f1,

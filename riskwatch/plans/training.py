@@ -199,7 +199,7 @@ def retrain_with_feedback(spark: SparkSession, tables_dir: str, as_of: dt.date |
     raw = read_transactions(spark, tables_dir)
     in_history = ((F.col(C.TX_DATETIME) >= F.lit(start))
                   & (F.col(C.TX_DATETIME) < F.timestamp_micros(F.lit(end))))
-    history = unique_transactions(raw.where(in_history), [C.TX_FRAUD])
+    history = unique_transactions(raw, [C.TX_DATETIME, C.TX_FRAUD]).where(in_history).drop(C.TX_DATETIME)
     feedback = (feedback_rows(spark, tables_dir, day)
                 .select(C.TRANSACTION_ID, F.col(C.TX_FRAUD).cast("int").alias(C.TX_FRAUD))
                 .dropDuplicates([C.TRANSACTION_ID]))

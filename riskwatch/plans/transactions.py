@@ -58,8 +58,9 @@ def load_transaction_history(spark: SparkSession, tables_dir: str,
 
 def confirmed_fraud_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions confirmed as fraud, one row each; markers and nulls kept."""
-    raw = src.read_transactions(spark, tables_dir).where(F.col(C.TX_FRAUD) == 1)
-    return unique_transactions(raw, [C.CUSTOMER_ID, C.TERMINAL_ID, C.TX_TIME_DAYS, C.TX_FRAUD_SCENARIO])
+    rows = unique_transactions(src.read_transactions(spark, tables_dir),
+                               [C.CUSTOMER_ID, C.TERMINAL_ID, C.TX_TIME_DAYS, C.TX_FRAUD_SCENARIO, C.TX_FRAUD])
+    return rows.where(F.col(C.TX_FRAUD) == 1).drop(C.TX_FRAUD)
 
 
 def index_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,15 +73,15 @@ def index_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_flags(spark: SparkSession, tables_dir: str, last_night_hour: int = 6) -> DataFrame:
     """Weekend and night flags of each transaction with a known time."""
-    raw = src.read_transactions(spark, tables_dir).where(F.col(C.TX_DATETIME).isNotNull())
-    rows = unique_transactions(raw, [C.TX_DATETIME])
+    rows = (unique_transactions(src.read_transactions(spark, tables_dir), [C.TX_DATETIME])
+            .where(F.col(C.TX_DATETIME).isNotNull()))
     return feat.calendar_flags(rows, last_night_hour).select(C.TRANSACTION_ID, "TX_DURING_WEEKEND",
                                                              "TX_DURING_NIGHT")
 
 
 def _feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = src.read_transactions(spark, tables_dir).where(F.col(C.TX_DATETIME).isNotNull())
-    rows = unique_transactions(raw, [C.TX_DATETIME, C.CUSTOMER_ID, C.TERMINAL_ID, C.TX_AMOUNT, C.TX_FRAUD])
+    rows = unique_transactions(src.read_transactions(spark, tables_dir),
+                               [C.TX_DATETIME, C.CUSTOMER_ID, C.TERMINAL_ID, C.TX_AMOUNT, C.TX_FRAUD])
     return feat.feature_input(rows)
 
 
