@@ -63,15 +63,10 @@ def prefix_totals_at_probes(
               .withColumn("_slice", F.floor(F.col("_t") / F.lit(slice_micros)).cast("long")))
 
     group = keys + ["_slice"]
-    running = Window.partitionBy(*group).orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group)
-    points = points.select(
-        "*",
-        *[F.sum(w).over(running).alias(f"_run_{w}") for w in weights],
-        *[F.sum(w).over(whole).alias(f"_slice_{w}") for w in weights],
-    )
-
-    slices = points.groupBy(*group).agg(*[F.first(f"_slice_{w}").alias(f"_slice_{w}") for w in weights])
+    # Slice totals come from a hash aggregate of the points (probes weigh 0,
+    # so every probe's slice has a row); the running window is then computed
+    # once and only its probe rows are joined.
+    slices = points.groupBy(*group).agg(*[F.sum(w).alias(f"_slice_{w}") for w in weights])
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(
         *group,
@@ -79,6 +74,9 @@ def prefix_totals_at_probes(
           for w in weights],
     )
 
+    running = Window.partitionBy(*group).orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    points = points.select("*", *[F.sum(w).over(running).alias(f"_run_{w}") for w in weights])
+
     probed = points.where(F.col("probe") >= 0).join(slices, on=group, how="inner")
     return probed.select(
         id_col, *keys, "probe",

@@ -41,8 +41,21 @@ def split_with_features(spark: SparkSession, tables_dir: str, work: str, start=D
 
 def fit_forest(spark: SparkSession, train: DataFrame, seed: int = DEFAULT_SEED, num_trees: int = 20,
                max_depth: int = 5, max_bins: int = 32, partitions: int | None = None) -> PipelineModel:
-    """Fit the forest pipeline on labelled rows with features."""
-    return mdl.forest_pipeline(seed, num_trees, max_depth, max_bins).fit(train)
+    """Fit the forest pipeline on labelled rows with features.
+
+    The forest reads its input several times (split candidates, label
+    metadata, the bagged points), so an input not already cached is cached
+    for the fit and released after it; the cache keeps the partitioning the
+    trees depend on.
+    """
+    owned = not train.is_cached
+    if owned:
+        train = train.persist()
+    try:
+        return mdl.forest_pipeline(seed, num_trees, max_depth, max_bins).fit(train)
+    finally:
+        if owned:
+            train.unpersist()
 
 
 FACTS_SCHEMA = T.StructType([
