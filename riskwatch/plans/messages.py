@@ -11,6 +11,7 @@ from riskwatch.functions.time import utc_date
 from riskwatch.operators import messages as msg
 from riskwatch.operators import reconcile as rc
 from riskwatch.session import read_back, run_dir
+from riskwatch.sources.layout import clustered_by_date
 from riskwatch.sources.topics import read_topic
 
 REQUESTS = "request_messages"
@@ -123,7 +124,8 @@ def result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_results(rows: DataFrame, path: str) -> None:
     """Write result rows partitioned by result_date, replacing only the dates written."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered_by_date(rows, "result_date", "request_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("result_date").parquet(path))
 
 

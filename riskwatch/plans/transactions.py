@@ -14,6 +14,7 @@ from riskwatch.operators.transactions import quarantine, unique_transactions
 from riskwatch.operators.windows import DEFAULT_SLICE_MICROS
 from riskwatch.session import read_back, run_dir
 from riskwatch.sources import transactions as src
+from riskwatch.sources.layout import clustered_by_date
 
 
 def dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +37,8 @@ def quarantine_bad_transactions(spark: SparkSession, tables_dir: str,
     out = out_dir or run_dir(spark, "quarantine")
     clean, bad = quarantine(src.read_transactions(spark, tables_dir))
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    clean.write.mode("overwrite").partitionBy(C.FILE_DATE).parquet(f"{out}/clean")
+    (clustered_by_date(clean, C.FILE_DATE, C.TRANSACTION_ID)
+     .write.mode("overwrite").partitionBy(C.FILE_DATE).parquet(f"{out}/clean"))
     return spark.read.parquet(f"{out}/quarantine")
 
 

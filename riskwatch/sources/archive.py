@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskwatch.session import table_path
+from riskwatch.sources.layout import clustered_by_date
 
 ARCHIVE_ELEMENT = T.StructType([
     T.StructField("request_id", T.StringType()),
@@ -51,5 +52,6 @@ def archive_rows(files: DataFrame) -> DataFrame:
 
 def write_feedback(rows: DataFrame, path: str) -> None:
     """Write feedback rows partitioned by feedback_date, replacing only the dates written."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered_by_date(rows, "feedback_date", "TRANSACTION_ID")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feedback_date").parquet(path))

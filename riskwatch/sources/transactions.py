@@ -20,6 +20,7 @@ from riskwatch import columns as C
 from riskwatch.functions.missing import replace_missing
 from riskwatch.functions.time import as_date
 from riskwatch.session import table_path
+from riskwatch.sources.layout import clustered_by_date
 
 TRANSACTION_SCHEMA = T.StructType([
     T.StructField(C.TRANSACTION_ID, T.LongType()),
@@ -135,5 +136,6 @@ def load_history(spark: SparkSession, tables_dir: str,
 
 def write_history(df: DataFrame, path: str) -> None:
     """Write history partitioned by ``file_date``, replacing only the dates written."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered_by_date(df, C.FILE_DATE, C.TRANSACTION_ID)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(C.FILE_DATE).parquet(path))
