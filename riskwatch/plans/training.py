@@ -19,7 +19,7 @@ from riskwatch.operators.transactions import unique_transactions
 from riskwatch.plans.runs import feedback_rows, write_metric_record
 from riskwatch.plans.split import DEFAULT_START, SPLIT_COLUMNS
 from riskwatch.plans.transactions import transaction_features
-from riskwatch.session import run_dir
+from riskwatch.session import read_back, run_dir
 from riskwatch.sources import registry as reg
 from riskwatch.sources.transactions import read_transactions
 
@@ -32,11 +32,17 @@ def _partitions(spark: SparkSession, partitions: int | None) -> int:
 
 def split_with_features(spark: SparkSession, tables_dir: str, work: str, start=DEFAULT_START,
                         delta_train: int = 7, delta_delay: int = 7, delta_test: int = 7):
-    """(split rows, feature table); the features are written once under ``work``."""
+    """(split rows, feature table), both written once under ``work``.
+
+    Training and test frames are both cut from the written split, so the
+    deduplication and blocklist run once and a lost executor recomputes from
+    the table rather than from the raw files.
+    """
     rows = unique_transactions(read_transactions(spark, tables_dir), SPLIT_COLUMNS)
     split = delayed_split(rows, start, delta_train, delta_delay, delta_test)
+    split.write.mode("overwrite").parquet(f"{work}/split")
     features = transaction_features(spark, tables_dir, out_path=f"{work}/features")
-    return split, features
+    return read_back(spark, f"{work}/split", split), features
 
 
 def fit_forest(spark: SparkSession, train: DataFrame, seed: int = DEFAULT_SEED, num_trees: int = 20,
@@ -143,7 +149,8 @@ def train_fraud_model(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_
     (``models/``), the metric record (``metrics/record``, accuracy and error
     as percent strings), the scored test rows (``scored``) and the replay set
     (``replay_set``: every flagged test row, then the first ``replay_limit``
-    cleared rows by id). Returns the sizes, scores and elapsed times.
+    cleared rows by id), besides the ``split`` and ``features`` tables it
+    trained from. Returns the sizes, scores and elapsed times.
     """
     work = out_dir or run_dir(spark, "train_fraud_model")
     split, features = split_with_features(spark, tables_dir, work)
