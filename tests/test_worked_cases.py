@@ -133,6 +133,7 @@ def test_request_ids_are_stable_and_distinct(spark):
 
 
 def test_request_parsing_routes_bad_messages(spark):
+    # Messages made up for the test, including deliberately broken JSON.
     good = json.dumps({"request_id": "r1", "data": {**feature_values(1), "TRANSACTION_ID": 1, "TX_FRAUD": 0}})
     no_feature = json.dumps({"request_id": "r2", "data": {"TX_AMOUNT": 1.0}})
     no_id = json.dumps({"data": feature_values(3)})
@@ -145,6 +146,7 @@ def test_request_parsing_routes_bad_messages(spark):
 
 
 def test_response_verdicts(spark):
+    # Verdict messages made up for the test; the last one is deliberately broken.
     texts = [json.dumps({"request_id": "a", "fraud": "True"}),
              json.dumps({"request_id": "b", "fraud": "False"}),
              json.dumps({"request_id": "c", "fraud": "yes"}),
