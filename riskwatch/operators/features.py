@@ -29,6 +29,7 @@ from riskwatch.operators.windows import DEFAULT_SLICE_MICROS, prefix_totals_at_p
 
 CUSTOMER_KIND = 0
 TERMINAL_KIND = 1
+TARGET = "_target"
 
 
 def calendar_flags(df: DataFrame, last_night_hour: int = 6, time_col: str = C.TX_DATETIME) -> DataFrame:
@@ -39,6 +40,14 @@ def calendar_flags(df: DataFrame, last_night_hour: int = 6, time_col: str = C.TX
     })
 
 
+def _probe_offsets(tx: DataFrame, offsets: Sequence[int]):
+    """The offsets array; empty for rows that only serve as history (``_target`` false)."""
+    arr = F.array(*[F.lit(o).cast("long") for o in offsets])
+    if TARGET not in tx.columns:
+        return arr
+    return F.when(F.col(TARGET), arr).otherwise(F.array().cast("array<bigint>"))
+
+
 def _history_points(tx: DataFrame, delay_days: int, windows: Sequence[int],
                     customers: bool, terminals: bool) -> DataFrame:
     """Rows keyed by (kind, key) with weights and the probe offsets they need."""
@@ -50,7 +59,7 @@ def _history_points(tx: DataFrame, delay_days: int, windows: Sequence[int],
         parts.append(tx.select(
             C.TRANSACTION_ID, F.lit(CUSTOMER_KIND).alias("kind"), F.col(C.CUSTOMER_ID).alias("key"),
             t.alias("t"), F.lit(1).cast("long").alias("n"), cents.alias("v"),
-            F.array(*[F.lit(o).cast("long") for o in offsets]).alias("offsets")))
+            _probe_offsets(tx, offsets).alias("offsets")))
     if terminals:
         delay = delay_days * MICROS_PER_DAY
         offsets = [delay] + [delay + n * MICROS_PER_DAY for n in windows]
@@ -58,7 +67,7 @@ def _history_points(tx: DataFrame, delay_days: int, windows: Sequence[int],
         parts.append(tx.where(has_terminal).select(
             C.TRANSACTION_ID, F.lit(TERMINAL_KIND).alias("kind"), F.col(C.TERMINAL_ID).alias("key"),
             t.alias("t"), F.lit(1).cast("long").alias("n"), F.col(C.TX_FRAUD).cast("long").alias("v"),
-            F.array(*[F.lit(o).cast("long") for o in offsets]).alias("offsets")))
+            _probe_offsets(tx, offsets).alias("offsets")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -93,7 +102,8 @@ def window_features(tx: DataFrame, delay_days: int = 7, windows: Sequence[int] =
     if not customers:
         # Every row has customer probes; without them, rows lacking a
         # terminal must still appear (with zero terminal features).
-        gathered = tx.select(C.TRANSACTION_ID).join(gathered, C.TRANSACTION_ID, "left")
+        wanted = tx.where(F.col(TARGET)) if TARGET in tx.columns else tx
+        gathered = wanted.select(C.TRANSACTION_ID).join(gathered, C.TRANSACTION_ID, "left")
 
     out = [F.col(C.TRANSACTION_ID)]
     if customers:
@@ -117,14 +127,42 @@ def feature_input(unique_tx: DataFrame) -> DataFrame:
             .withColumn(C.TX_AMOUNT, F.when(F.col(C.TX_AMOUNT) == -1, F.lit(0.0)).otherwise(F.col(C.TX_AMOUNT))))
 
 
+def history_for(tx: DataFrame, targets: DataFrame, reach_days: int) -> DataFrame:
+    """The rows of ``tx`` that the features of the ``targets`` ids need.
+
+    A feature at ``t`` reads rows no older than ``t - reach_days``, so only
+    rows after the earliest target time minus the reach, up to the latest
+    target time, take part; ``_target`` marks the targets. Featurizing one
+    period then windows that period and its reach, not the whole history.
+    The bounds are a one-row aggregate attached by broadcasting that row.
+    """
+    ids = targets.select(C.TRANSACTION_ID).distinct().withColumn(TARGET, F.lit(True))
+    marked = (tx.join(ids, C.TRANSACTION_ID, "left")
+              .withColumn(TARGET, F.coalesce(F.col(TARGET), F.lit(False))))
+    t = micros(C.TX_DATETIME)
+    bounds = marked.where(F.col(TARGET)).agg(F.min(t).alias("_lo"), F.max(t).alias("_hi"))
+    reach = reach_days * MICROS_PER_DAY
+    kept = marked.crossJoin(F.broadcast(bounds)).where((t > F.col("_lo") - reach) & (t <= F.col("_hi")))
+    return kept.drop("_lo", "_hi")
+
+
 def transaction_features(unique_tx: DataFrame, delay_days: int = 7, last_night_hour: int = 6,
-                         slice_micros: int = DEFAULT_SLICE_MICROS) -> DataFrame:
-    """All fifteen features in vector order, one row per transaction with a time."""
+                         slice_micros: int = DEFAULT_SLICE_MICROS,
+                         targets: DataFrame | None = None) -> DataFrame:
+    """All fifteen features in vector order, one row per transaction with a time.
+
+    With ``targets``, only the transactions whose ids it holds get features,
+    computed from just the history they need (:func:`history_for`).
+    """
     tx = feature_input(unique_tx).select(C.TRANSACTION_ID, C.TX_DATETIME, C.CUSTOMER_ID,
                                          C.TERMINAL_ID, C.TX_AMOUNT, C.TX_FRAUD)
+    own_rows = tx
+    if targets is not None:
+        tx = history_for(tx, targets, delay_days + max(C.WINDOW_DAYS))
+        own_rows = tx.where(F.col(TARGET))
     windows = window_features(tx, delay_days=delay_days, slice_micros=slice_micros)
-    own = calendar_flags(tx, last_night_hour).select(C.TRANSACTION_ID, C.TX_AMOUNT,
-                                                     "TX_DURING_WEEKEND", "TX_DURING_NIGHT")
+    own = calendar_flags(own_rows, last_night_hour).select(C.TRANSACTION_ID, C.TX_AMOUNT,
+                                                           "TX_DURING_WEEKEND", "TX_DURING_NIGHT")
     return own.join(windows, C.TRANSACTION_ID, "inner").select(C.TRANSACTION_ID, *C.FEATURES)
 
 

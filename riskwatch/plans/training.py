@@ -36,13 +36,15 @@ def split_with_features(spark: SparkSession, tables_dir: str, work: str, start=D
 
     Training and test frames are both cut from the written split, so the
     deduplication and blocklist run once and a lost executor recomputes from
-    the table rather than from the raw files.
+    the table rather than from the raw files. Features are computed for the
+    split's transactions only, from the history their windows reach.
     """
     rows = unique_transactions(read_transactions(spark, tables_dir), SPLIT_COLUMNS)
     split = delayed_split(rows, start, delta_train, delta_delay, delta_test)
     split.write.mode("overwrite").parquet(f"{work}/split")
-    features = transaction_features(spark, tables_dir, out_path=f"{work}/features")
-    return read_back(spark, f"{work}/split", split), features
+    split = read_back(spark, f"{work}/split", split)
+    features = transaction_features(spark, tables_dir, out_path=f"{work}/features", targets=split)
+    return split, features
 
 
 def fit_forest(spark: SparkSession, train: DataFrame, seed: int = DEFAULT_SEED, num_trees: int = 20,

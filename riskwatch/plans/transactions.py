@@ -102,23 +102,30 @@ def terminal_risk(spark: SparkSession, tables_dir: str, delay_days: int = 7,
 
 
 def compute_features(spark: SparkSession, tables_dir: str, delay_days: int = 7,
-                     last_night_hour: int = 6, slice_micros: int = DEFAULT_SLICE_MICROS) -> DataFrame:
-    """The fifteen features of every transaction with a known time (lazy)."""
+                     last_night_hour: int = 6, slice_micros: int = DEFAULT_SLICE_MICROS,
+                     targets: DataFrame | None = None) -> DataFrame:
+    """The fifteen features of every transaction with a known time (lazy).
+
+    With ``targets``, only those transactions (by TRANSACTION_ID) are
+    featurized, from the part of the history their windows reach.
+    """
     raw = src.read_transactions(spark, tables_dir)
     rows = unique_transactions(raw, [C.TX_DATETIME, C.CUSTOMER_ID, C.TERMINAL_ID, C.TX_AMOUNT, C.TX_FRAUD])
-    return feat.transaction_features(rows, delay_days, last_night_hour, slice_micros)
+    return feat.transaction_features(rows, delay_days, last_night_hour, slice_micros, targets)
 
 
 def transaction_features(spark: SparkSession, tables_dir: str, out_path: str | None = None,
                          delay_days: int = 7, last_night_hour: int = 6,
-                         slice_micros: int = DEFAULT_SLICE_MICROS) -> DataFrame:
+                         slice_micros: int = DEFAULT_SLICE_MICROS,
+                         targets: DataFrame | None = None) -> DataFrame:
     """Write the feature table keyed by TRANSACTION_ID and return it.
 
     The written table cuts the lineage of the window computation, so later
     jobs (training, scoring, replay) read it instead of recomputing it.
+    ``targets`` limits the table to those transactions.
     """
     path = out_path or run_dir(spark, "features")
-    (compute_features(spark, tables_dir, delay_days, last_night_hour, slice_micros)
+    (compute_features(spark, tables_dir, delay_days, last_night_hour, slice_micros, targets)
      .write.mode("overwrite").parquet(path))
     return spark.read.parquet(path)
 

@@ -90,3 +90,13 @@ def test_replay_requests_invariants(spark, tables, scratch):
                                  out_dir=f"{scratch}/replay-again")
     same = sent.select(C.TRANSACTION_ID, "request_id").exceptAll(again.select(C.TRANSACTION_ID, "request_id"))
     assert same.count() == 0
+
+
+def test_features_of_the_split_equal_those_of_the_whole_history(spark, tables):
+    rows = split.delayed_train_test_split(spark, tables)
+    part = transactions.compute_features(spark, tables, targets=rows)
+    whole = transactions.compute_features(spark, tables).join(rows.select(C.TRANSACTION_ID), C.TRANSACTION_ID,
+                                                                "left_semi")
+    assert part.count() == whole.count() > 0
+    assert part.exceptAll(whole).count() == 0
+    assert whole.exceptAll(part).count() == 0
