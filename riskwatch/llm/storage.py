@@ -24,7 +24,7 @@ def new_file(folder: str, suffix: str):
     uri = posixpath.join(folder, f"{uuid.uuid4().hex}{suffix}")
     system, path = _located(uri)
     system.create_dir(posixpath.dirname(path), recursive=True)
-    return system.open_output_stream(path), uri
+    return system.open_output_stream(path, compression=None), uri
 
 
 def open_file(uri: str):
