@@ -10,14 +10,17 @@ class Remembered(dict):
 
     Words of a corpus repeat, so most look-ups find their result. When
     ``most`` results are held, all are dropped and the frequent ones come
-    back first, which bounds a worker's memory whatever the vocabulary.
+    back first, which bounds a worker's memory whatever the vocabulary. Arguments longer
+    than ``longest`` are not kept.
     """
 
-    def __init__(self, compute: Callable, most: int):
+    def __init__(self, compute: Callable, most: int, longest: int = 100):
         super().__init__()
-        self.compute, self.most = compute, most
+        self.compute, self.most, self.longest = compute, most, longest
 
     def __missing__(self, key):
+        if len(key) > self.longest:
+            return self.compute(key)
         if len(self) >= self.most:
             self.clear()
         result = self[key] = self.compute(key)

@@ -20,6 +20,7 @@ import re
 import string
 from array import array
 from functools import lru_cache
+from itertools import groupby, pairwise
 
 import ahocorasick
 import pyarrow as pa
@@ -31,9 +32,10 @@ from sentencepiece import sentencepiece_model_pb2
 from riskwatch.llm.cache import Remembered
 from riskwatch.llm.columns import list_column, list_rows, strings
 
+#: How models write a space; the same character in a text counts as one.
 SPACE = "▁"
-#: Parts and pairs remembered by each Python worker, in at most about 250 MB.
-MOST_PARTS, MOST_PAIRS = 800_000, 300_000
+#: Parts and pairs remembered by each Python worker, in at most about 150 MB.
+MOST_PARTS, MOST_PAIRS = 600_000, 200_000
 #: Longer parts are rare and hardly repeat.
 LONGEST_REMEMBERED = 60
 
@@ -52,13 +54,13 @@ class MergeModel:
         self.ids, self.scores, self.texts, self.bytes = {}, {}, [], {}
         self.automaton = ahocorasick.Automaton()
         for i, piece in enumerate(described.pieces):
-            text = piece.piece
+            text = piece.piece.replace(SPACE, " ")
             if piece.type == piece.NORMAL:
-                if SPACE in text.lstrip(SPACE):
+                if " " in text.lstrip():
                     raise ValueError(f"piece {text!r} crosses a word start")
                 self.ids[text], self.scores[text] = i, piece.score
                 self.automaton.add_word(text, text)
-                self.texts.append(text.replace(SPACE, " ").encode())
+                self.texts.append(text.encode())
             elif piece.type == piece.BYTE:
                 value = int(text[3:5], 16)
                 self.bytes[value] = i
@@ -68,62 +70,64 @@ class MergeModel:
         self.automaton.make_automaton()
         joined = {character for text in self.ids if len(text) > 1 for character in text}
         alone = "".join(re.escape(character) for character in string.printable if character not in joined)
-        # pieces hold the space mark at their start only, or nothing else, so none crosses the start of such a part
-        self.cut = re.compile(f"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+").findall
+        # pieces have spaces at their start only, or nothing else, so none crosses the start of such a part
+        self.cut = re.compile(f"[{alone}]| *[^ {alone}]+| +").findall
+        self.characters = {text for text in self.ids if len(text) == 1}
+        self.shorter = Remembered(self._shorter, len(self.ids))
         self.fits = Remembered(self._fits, MOST_PAIRS)
-        self.parts = Remembered(self._part, MOST_PARTS)
+        self.parts = Remembered(self._part, MOST_PARTS, LONGEST_REMEMBERED)
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by joining the best-scored neighbours, the leftmost first among equals."""
-        found = list(text)
-        while True:
-            joined = [self.scores.get(a + b) for a, b in zip(found, found[1:], strict=False)]
-            best = max((score for score in joined if score is not None), default=None)
-            if best is None:
-                return found
+        found, score, none = list(text), self.scores.get, -float("inf")
+        joined = [score(a + b, none) for a, b in pairwise(found)]
+        while joined and (best := max(joined)) > none:
             at = joined.index(best)
             found[at:at + 2] = [found[at] + found[at + 1]]
+            del joined[at]
+            for i in range(max(0, at - 1), min(at + 1, len(joined))):
+                joined[i] = score(found[i] + found[i + 1], none)
+        return found
+
+    def _shorter(self, piece: str) -> str | None:
+        """The next shorter piece that a piece begins with."""
+        return next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.ids), None)
 
     def _fits(self, pair: tuple[str, str]) -> bool:
         return self.merged("".join(pair)) == [piece for piece in pair if piece]
 
-    def _known(self, starts: list[list[str]]) -> list[str]:
-        """Pieces of a text whose characters are all pieces; ``starts``: those that begin at each place, shortest first."""
-        fits, taken, left = self.fits, [""], []
-        failed, at, options = 0, 0, starts[0].copy()
-        while at < len(starts):
-            before = taken[-1]
-            while options:
-                piece = options.pop()
-                end = at + len(piece)
-                if not failed >> end & 1 and fits[before, piece]:
-                    taken.append(piece)
-                    left.append(options)
-                    at, options = end, starts[end].copy() if end < len(starts) else []
-                    break
-            else:
-                failed |= 1 << at
-                at, options = at - len(taken.pop()), left.pop()
+    def _known(self, text: str) -> list[str]:
+        """Pieces of a text whose characters are all pieces."""
+        fits, shorter, longest = self.fits, self.shorter, self.automaton.iter_long
+        taken = [""]
+        for _, piece in longest(text):
+            if not fits[taken[-1], piece]:
+                break
+            taken.append(piece)
+        else:
+            return taken[1:]
+        failed, at = 0, len("".join(taken))
+        while at < len(text):
+            piece = next(longest(text, at))[1]
+            while failed >> at + len(piece) & 1 or not fits[taken[-1], piece]:
+                piece = shorter[piece]
+                while piece is None:  # nothing fits here: take back the last piece and go on with a shorter one
+                    failed |= 1 << at
+                    last = taken.pop()
+                    at -= len(last)
+                    piece = shorter[last]
+            taken.append(piece)
+            at += len(piece)
         return taken[1:]
 
     def encode_part(self, text: str) -> list[int]:
         """Ids of one part; characters without a piece become their bytes, and nothing merges across them."""
-        longest = [piece for _, piece in self.automaton.iter_long(text)]
-        if "".join(longest) == text and all(map(self.fits.__getitem__, zip(["", *longest], longest, strict=False))):
-            return [self.ids[piece] for piece in longest]  # nothing to take back
-        starts: list[list[str]] = [[] for _ in text]
-        for end, piece in self.automaton.iter(text):
-            starts[end + 1 - len(piece)].append(piece)
-        if all(starts):
-            return [self.ids[piece] for piece in self._known(starts)]
-        found, at = [], 0
-        while at < len(text):
-            end = next((i for i in range(at, len(text)) if not starts[i]), len(text))
-            if end > at:
-                found += [self.ids[piece] for piece in self._known(starts[at:end])]
-            if end < len(text):
-                found += [self.bytes[value] for value in text[end].encode()]
-            at = end + 1
+        if self.characters.issuperset(text):
+            return list(map(self.ids.__getitem__, self._known(text)))
+        found = []
+        for known, run in groupby(text, self.characters.__contains__):
+            run = "".join(run)
+            found += [self.ids[piece] for piece in self._known(run)] if known else [self.bytes[i] for i in run.encode()]
         return found
 
     def _part(self, text: str) -> bytes:
@@ -131,9 +135,8 @@ class MergeModel:
 
     def encode(self, text: str) -> bytes:
         """The text's ids and the end id as little-endian 32-bit integers."""
-        parts = self.cut(SPACE + text.replace(" ", SPACE)) if text else []
-        found = [self._part(part) if len(part) > LONGEST_REMEMBERED else self.parts[part] for part in parts]
-        return b"".join(found) + self.end.to_bytes(4, "little")
+        parts = self.cut(" " + text.replace(SPACE, " ")) if text else []
+        return b"".join(map(self.parts.__getitem__, parts)) + self.end.to_bytes(4, "little")
 
     def decode(self, ids: list[int]) -> bytes:
         """The text of some ids in UTF-8; each byte that is part of no character becomes U+FFFD."""
