@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskwatch.llm.cache import Remembered
 from riskwatch.llm.columns import strings
 from riskwatch.llm.storage import new_file, open_file
 from riskwatch.session import read_back, run_dir
@@ -49,15 +48,12 @@ class WordTokenizer:
     def __init__(self, described: str):
         self.tokenizer = Tokenizer.from_str(described)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 2**16 else 4
-        self.known: dict[str, bytes] = Remembered(self._one, MOST_WORDS)
+        self.known: dict[str, bytes] = {}
 
     def _many(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(x.ids, f"<u{self.width}").tobytes() for x in found]
 
-    def _one(self, word: str) -> bytes:
-        return self._many([word])[0]
-
     def encode(self, text: str, end: int) -> bytes:
         """The text's ids, closed by ``end``."""
         words = WORDS(text)
