@@ -186,8 +186,10 @@ def drop_repeated_spans(documents: DataFrame) -> DataFrame:
     distinct = open_paths.groupBy("path").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
     windows = distinct.select("path", "n", F.posexplode("windows").alias("at", "window"))
     repeated = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
-    bits = windows.join(repeated, "window").groupBy("path").agg(
+    # all windows of a path with several places repeat; only those of the others have to learn it
+    bits = windows.where("n = 1").join(repeated, "window").groupBy("path").agg(
         F.bit_or(F.expr("shiftleft(1L, at)")).alias("windows"))
+    bits = bits.union(distinct.where("n > 1").select("path", F.lit(-1).cast("long")))
     closed = open_paths.select("row", "path").join(bits, "path").groupBy("row").agg(
         F.collect_set(F.struct("path", "windows")).alias("found"))
     done = texts.join(closed, "row", "left").select("doc_id", _once(
