@@ -22,11 +22,9 @@ equal or null ids cannot be mixed up.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -157,11 +155,6 @@ def _kept(texts: pa.Array, settled: pa.Array, paths: pa.Array, windows: pa.Array
         ["n_words", "n_removed", "kept"])
 
 
-def _once(function: Callable, kind: str, *columns: Column | str) -> Column:
-    """A function's column that a plan does not work out again for each use."""
-    return F.arrow_udf(function, kind).asNondeterministic()(*columns)
-
-
 def drop_repeated_spans(documents: DataFrame) -> DataFrame:
     """Each document's words without repeated windows.
 
@@ -169,7 +162,7 @@ def drop_repeated_spans(documents: DataFrame) -> DataFrame:
     joined by one space.
     """
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    places = keyed.select("row", _once(_paths, "array<struct<kmer: long, path: long>>", "text").alias("paths")).select("row", F.inline("paths"))
+    places = keyed.select("row", F.arrow_udf(_paths, "array<struct<kmer: long, path: long>>")("text").alias("paths")).select("row", F.inline("paths"))
     kmers = (places.groupBy("kmer")
              .agg(F.count("*").alias("n"), F.min("path").alias("low"), F.max("path").alias("high"))
              .where("n > 1").select("kmer", (F.col("low") != F.col("high")).alias("branches")))
@@ -180,9 +173,8 @@ def drop_repeated_spans(documents: DataFrame) -> DataFrame:
     texts = keyed.join(facts, "row", "left").withColumns(
         {name: F.coalesce(name, none) for name in ("settled", "branching")})
 
-    open_paths = texts.select("row", _once(
-        _branching_paths, "array<struct<path: long, windows: array<long>>>", "text", "branching").alias("paths")).select(
-        "row", F.inline("paths"))
+    branching_paths = F.arrow_udf(_branching_paths, "array<struct<path: long, windows: array<long>>>")
+    open_paths = texts.select("row", branching_paths("text", "branching").alias("paths")).select("row", F.inline("paths"))
     distinct = open_paths.groupBy("path").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
     windows = distinct.select("path", "n", F.posexplode("windows").alias("at", "window"))
     repeated = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
@@ -192,6 +184,7 @@ def drop_repeated_spans(documents: DataFrame) -> DataFrame:
     bits = bits.union(distinct.where("n > 1").select("path", F.lit(-1).cast("long")))
     closed = open_paths.select("row", "path").join(bits, "path").groupBy("row").agg(
         F.collect_set(F.struct("path", "windows")).alias("found"))
-    done = texts.join(closed, "row", "left").select("doc_id", _once(
-        _kept, "struct<n_words: long, n_removed: long, kept: string>", "text", "settled", F.coalesce("found.path", none), F.coalesce("found.windows", none)).alias("kept"))
+    kept = F.arrow_udf(_kept, "struct<n_words: long, n_removed: long, kept: string>")
+    done = texts.join(closed, "row", "left").select("doc_id", kept(
+        "text", "settled", F.coalesce("found.path", none), F.coalesce("found.windows", none)).alias("kept"))
     return done.select("doc_id", "kept.*")
