@@ -8,22 +8,31 @@ import numpy as np
 import pyarrow as pa
 
 
-def strings(column: pa.Array) -> list[str]:
+#: Rows that are turned into Python objects at once.
+SLICE = 256
+
+
+def strings(column: pa.Array) -> Iterator[str]:
     """The column's texts; null counts as empty."""
-    return [value or "" for value in column.to_pylist()]
+    for at in range(0, len(column), SLICE):
+        yield from (value or "" for value in column.slice(at, SLICE).to_pylist())
 
 
 def encoded(column: pa.Array) -> Iterator[bytes]:
     """The column's texts as UTF-8 bytes; null counts as empty."""
-    return (value or b"" for value in column.cast(pa.binary()).to_pylist())
+    column = column.cast(pa.binary())
+    for at in range(0, len(column), SLICE):
+        yield from (value or b"" for value in column.slice(at, SLICE).to_pylist())
 
 
 def list_column(parts: Iterable[bytes], dtype: str) -> pa.ListArray:
     """A list column whose rows are the little-endian numbers held in ``parts``."""
-    rows = list(parts)
-    values = np.frombuffer(b"".join(rows), dtype=dtype)
-    ends = np.cumsum([0, *map(len, rows)]) // values.itemsize
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+    held, ends = bytearray(), [0]
+    for part in parts:
+        held += part
+        ends.append(len(held))
+    values = np.frombuffer(held, dtype)
+    return pa.ListArray.from_arrays(pa.array(np.array(ends) // values.itemsize, pa.int32()), pa.array(values))
 
 
 def list_rows(column: pa.ListArray) -> Iterator[np.ndarray]:

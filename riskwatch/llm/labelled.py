@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents that a classifier is fitted on at most.
-MOST_LABELLED = 12_000
+MOST_LABELLED = 8_000
 
 
 def held_out(doc_id: Column | str = "doc_id") -> Column:

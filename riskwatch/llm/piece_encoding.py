@@ -51,7 +51,7 @@ class MergeModel:
             raise ValueError("only merge models with byte fallback and without normalisation are supported")
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.end = pieces.eos_id()
-        self.ids, self.scores, self.texts, self.bytes = {}, {}, [], {}
+        self.ids, self.scores, self.bytes = {}, {}, {}
         self.automaton = ahocorasick.Automaton()
         for i, piece in enumerate(described.pieces):
             text = piece.piece.replace(SPACE, " ")
@@ -60,13 +60,8 @@ class MergeModel:
                     raise ValueError(f"piece {text!r} crosses a word start")
                 self.ids[text], self.scores[text] = i, piece.score
                 self.automaton.add_word(text, text)
-                self.texts.append(text.encode())
             elif piece.type == piece.BYTE:
-                value = int(text[3:5], 16)
-                self.bytes[value] = i
-                self.texts.append(bytes([value]))
-            else:
-                self.texts.append(" ⁇ ".encode() if piece.type == piece.UNKNOWN else b"")
+                self.bytes[int(text[3:5], 16)] = i
         self.automaton.make_automaton()
         joined = {character for text in self.ids if len(text) > 1 for character in text}
         alone = "".join(re.escape(character) for character in string.printable if character not in joined)
@@ -138,9 +133,19 @@ class MergeModel:
         parts = self.cut(" " + text.replace(SPACE, " ")) if text else []
         return b"".join(map(self.parts.__getitem__, parts)) + self.end.to_bytes(4, "little")
 
+
+class PieceTexts(list):
+    """What each id of a model stands for, in UTF-8; control ids stand for nothing."""
+
+    def __init__(self, model: bytes):
+        for piece in sentencepiece_model_pb2.ModelProto.FromString(model).pieces:
+            text = piece.piece.replace(SPACE, " ").encode()
+            self.append({piece.NORMAL: text, piece.USER_DEFINED: text, piece.UNKNOWN: " ⁇ ".encode()}.get(piece.type, b"")
+                        if piece.type != piece.BYTE else bytes([int(piece.piece[3:5], 16)]))
+
     def decode(self, ids: list[int]) -> bytes:
         """The text of some ids in UTF-8; each byte that is part of no character becomes U+FFFD."""
-        text = b"".join(map(self.texts.__getitem__, ids)).removeprefix(b" ")
+        text = b"".join(map(self.__getitem__, ids)).removeprefix(b" ")
         return text.decode("utf-8", "each_byte_replaced").encode()
 
 
@@ -157,6 +162,12 @@ def merge_model(model: bytes) -> MergeModel:
     return MergeModel(model)
 
 
+@lru_cache(maxsize=2)
+def piece_texts(model: bytes) -> PieceTexts:
+    """One table for each worker and model file."""
+    return PieceTexts(model)
+
+
 def encode_pieces(text: Column | str, model: bytes) -> Column:
     """The ids (array of int) of a text column, closed by the end id, for the model file's bytes."""
 
@@ -172,7 +183,7 @@ def decode_pieces(ids: Column | str, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        found = merge_model(model).decode
+        found = piece_texts(model).decode
         return pa.array([found(row.tolist()) for row in list_rows(rows)], pa.binary()).cast(pa.string())
 
     return decode.asNondeterministic()(ids)
