@@ -34,20 +34,23 @@ SCRIPTS = {
     "Greek": ("βα γα δα δε ζα κα κι κο λα λε λι μα με μι να νε νι πα πε ρα ρι ρο σα σε στα τα τε τι φα φι",
               {"m": "νος ρης λης κος ς των", "f": "νη ρα λια να σα νθη", "s": "κης δης πουλος ρας νος της"})}
 
-WORD = r"[\p{L}\p{N}]"
 NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
-FINDERS = [
-    rf"(?<![\p{{L}}\p{{N}}._%+-])[\p{{L}}\p{{N}}._%+-]{{1,64}}+@[\p{{L}}\p{{N}}-]{{1,63}}+(?:\.[\p{{L}}\p{{N}}-]{{2,63}}+){{1,6}}",
-    r"(?<![\p{L}\p{N}.])\d{1,3}+\.\d{1,3}+\.\d{1,3}+\.\d{1,3}+(?!\.?\d)",
+NUMBERS = [
+    r"\d{1,3}+\.\d{1,3}+\.\d{1,3}+\.\d{1,3}+(?!\.?\d)",
     r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}+(?!\d)",
-    r"(?<![\p{L}\p{N}])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
-    r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    r"(?<![\p{L}\p{N}.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}+(?!\d)",
-    r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}+(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
-    r"(?<![\p{L}\p{N}])AKIA[0-9A-Z]{16}(?![\p{L}\p{N}])",
-    r"""(?<=[=:"']|[=:] )(?<=(?i:passwor[dt]|passwd|secret|token|api[_-]?key) {0,2}[=:] {0,2}["']?)[\w/+-]{8,128}+""",
-    *(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(forms)})\.? {NAME}(?: {NAME}){{0,2}}+" for forms in ADDRESSES.values())]
-FOUND = "|".join(f"(?:{finder})" for finder in FINDERS)
+    r"\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
+    r"\d{3}-\d{2}-\d{4}(?![\d-])",
+    r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}+(?!\d)"]
+CAPITALS = [
+    r"AKIA[0-9A-Z]{16}(?![\p{L}\p{N}])",
+    r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}+(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
+    *(rf"(?:{'|'.join(forms)})\.? {NAME}(?: {NAME}){{0,2}}+" for forms in ADDRESSES.values())]
+OTHERS = [
+    r"(?<![._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{2,63}+){1,6}",
+    r"""(?<=[=:"' ])(?<=[=:"']|[=:] )(?<=(?i:passwor[dt]|passwd|secret|token|api[_-]?key) {0,2}[=:] {0,2}["']?)[\w/+-]{8,128}+"""]
+#: Everything begins where no letter or digit stands before; the first character tells which forms can follow.
+FOUND = (rf"(?<![\p{{L}}\p{{N}}])(?:(?=[\d+(])(?:{'|'.join(NUMBERS)})|(?=\p{{Lu}})(?:{'|'.join(CAPITALS)})"
+         rf"|(?=[\p{{L}}\p{{N}}_%+/-])(?:{'|'.join(OTHERS)}))")
 MOST_DRAWS = 100
 
 
