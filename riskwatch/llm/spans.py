@@ -184,12 +184,12 @@ def drop_repeated_spans(documents: DataFrame) -> DataFrame:
         _branching_paths, "array<struct<path: long, windows: array<long>>>", "text", "branching").alias("paths")).select(
         "row", F.inline("paths"))
     distinct = open_paths.groupBy("path").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
-    windows = distinct.select("path", "n", F.posexplode("windows").alias("at", "window"))
-    repeated = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
-    # all windows of a path with several places repeat; only those of the others have to learn it
-    bits = windows.where("n = 1").join(repeated, "window").groupBy("path").agg(
-        F.bit_or(F.expr("shiftleft(1L, at)")).alias("windows"))
-    bits = bits.union(distinct.where("n > 1").select("path", F.lit(-1).cast("long")))
+    repeated = distinct.select("n", F.explode("windows").alias("window"))
+    repeated = repeated.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
+    # all windows of a path with several places repeat, so one of them stands for all; other paths learn which do
+    learning = distinct.select("path", F.when(F.col("n") > 1, -1).otherwise(1).cast("long").alias("bit"), F.posexplode(
+        F.when(F.col("n") > 1, F.slice("windows", 1, 1)).otherwise(F.col("windows"))).alias("at", "window"))
+    bits = learning.join(repeated, "window").groupBy("path").agg(F.bit_or(F.expr("shiftleft(bit, at)")).alias("windows"))
     closed = open_paths.select("row", "path").join(bits, "path").groupBy("row").agg(
         F.collect_set(F.struct("path", "windows")).alias("found"))
     done = texts.join(closed, "row", "left").select("doc_id", _once(
