@@ -86,9 +86,9 @@ REQUEST_DATA_SCHEMA = T.StructType(
     + [
         T.StructField("prediction", T.DoubleType()),
         T.StructField("TRANSACTION_ID", T.LongType()),
-        T.StructField("TX_FRAUD", T.LongType()),
+        T.StructField("TX_FRAUD", T.DoubleType()),
         T.StructField("is_last_message", T.BooleanType()),
-        T.StructField("sent_request_at", T.LongType()),
+        T.StructField("sent_request_at", T.DoubleType()),
         T.StructField("request_id", T.StringType()),
     ]
 )
@@ -103,7 +103,7 @@ RESPONSE_SCHEMA = T.StructType([
     T.StructField("request_id", T.StringType()),
     T.StructField("data", T.StructType([
         T.StructField("prediction", T.DoubleType()),
-        T.StructField("sent_request_at", T.LongType()),
+        T.StructField("sent_request_at", T.DoubleType()),
     ])),
     T.StructField("fraud", T.StringType()),
     T.StructField(CORRUPT, T.StringType()),

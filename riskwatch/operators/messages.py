@@ -40,7 +40,7 @@ def _request_reason() -> Column:
                | F.col("j.request_id").isNull() | F.col("j.data").isNull())
     missing = F.lit(False)
     for f in C.FEATURES:
-        missing = missing | F.col(f"j.data.{f}").isNull()
+        missing = missing | F.col(f"j.data.{f}").isNull() | F.isnan(f"j.data.{f}")
     return F.when(invalid, F.lit("invalid_json")).when(missing, F.lit("missing_feature"))
 
 
@@ -60,7 +60,7 @@ def valid_requests(classified: DataFrame, keep_timestamp: bool = False) -> DataF
         F.col("j.data.TRANSACTION_ID").alias("TRANSACTION_ID"),
         F.col("j.data.TX_FRAUD").cast("int").alias("TX_FRAUD"),
         F.col("j.data.prediction").alias("prediction"),
-        F.col("j.data.sent_request_at").alias("sent_request_at"),
+        F.col("j.data.sent_request_at").cast("long").alias("sent_request_at"),
         F.col("j.data.is_last_message").alias("is_last_message"),
         "run_tag",
         *extra,
@@ -112,7 +112,7 @@ def parse_responses(topic: DataFrame) -> DataFrame:
                     F.col("j.request_id").alias("request_id"),
                     verdict.cast("int").alias("verdict"),
                     F.col("j.data.prediction").alias("prediction"),
-                    F.col("j.data.sent_request_at").alias("sent_request_at"),
+                    F.col("j.data.sent_request_at").cast("long").alias("sent_request_at"),
                     F.col("timestamp").alias("received_at")))
 
 

@@ -96,7 +96,7 @@ def _trained(spark: SparkSession, tables_dir: str, seed: int, partitions: int |
     n = _partitions(spark, partitions)
     train = mdl.training_frame(split.where(F.col("split") == "train"), features, n)
     model = fit_forest(spark, train, seed)
-    test = mdl.training_frame(split.where(F.col("split") == "test"), features, n)
+    test = mdl.scoring_frame(split.where(F.col("split") == "test"), features)
     return model, train, test
 
 
@@ -158,7 +158,7 @@ def train_fraud_model(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_
     split, features = split_with_features(spark, tables_dir, work)
     n = _partitions(spark, partitions)
     train = mdl.training_frame(split.where(F.col("split") == "train"), features, n).cache()
-    test = mdl.training_frame(split.where(F.col("split") == "test"), features, n)
+    test = mdl.scoring_frame(split.where(F.col("split") == "test"), features)
 
     t0 = time.perf_counter()
     model = fit_forest(spark, train, seed)

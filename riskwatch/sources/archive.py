@@ -9,12 +9,13 @@ results are archived as date-partitioned Parquet by
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskwatch.session import table_path
-from riskwatch.sources.layout import clustered_by_date
 
 ARCHIVE_ELEMENT = T.StructType([
     T.StructField("request_id", T.StringType()),
@@ -50,8 +51,6 @@ def archive_rows(files: DataFrame) -> DataFrame:
                     F.col("e.prediction").alias("prediction")))
 
 
-def write_feedback(rows: DataFrame, path: str) -> None:
-    """Write feedback rows partitioned by feedback_date, replacing only the dates written."""
-    (clustered_by_date(rows, "feedback_date", "TRANSACTION_ID")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("feedback_date").parquet(path))
+def write_feedback(rows: DataFrame, path: str, day: dt.date) -> None:
+    """Write one day's feedback rows as that day's partition, which then holds nothing else, even if there are none."""
+    rows.drop("feedback_date").write.mode("overwrite").parquet(f"{path}/feedback_date={day:%Y-%m-%d}")
