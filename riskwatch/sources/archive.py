@@ -38,9 +38,16 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_rows(files: DataFrame) -> DataFrame:
-    """One row per array element, repeats kept; files of at most one character skipped."""
+    """One row per array element, repeats kept; files of at most one character skipped.
+
+    A file that is no JSON array is an error that names it, rather than a day
+    with too few results.
+    """
     usable = files.where(F.length("content") > 1)
-    elements = F.from_json(F.col("content"), T.ArrayType(ARCHIVE_ELEMENT))
+    damaged = F.raise_error(F.concat(F.lit("no JSON array in archive file "), F.coalesce("archive_path", F.lit("without a path"))))
+    blank = F.col("content").rlike(r"^\s*$")
+    elements = F.coalesce(F.from_json(F.col("content"), T.ArrayType(ARCHIVE_ELEMENT)),
+                          F.when(~blank, damaged.cast(T.ArrayType(ARCHIVE_ELEMENT))))
     day = F.regexp_extract(F.col("archive_path"), r"(\d{4}-\d{2}-\d{2})", 1)
     return (usable.select("archive_path", F.explode(elements).alias("e"))
             .select("archive_path",

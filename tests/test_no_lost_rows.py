@@ -3,13 +3,14 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskwatch import columns as C
 from riskwatch.functions.text import percent_text
 from riskwatch.operators.messages import parse_requests
 from riskwatch.operators.model import scoring_frame
-from riskwatch.sources.archive import write_feedback
+from riskwatch.sources.archive import archive_rows, write_feedback
 
 
 def request(**data):
@@ -46,3 +47,12 @@ def test_a_day_promoted_again_holds_only_its_new_rows(spark, scratch):
 def test_small_percentages_have_no_exponent(spark):
     found = spark.createDataFrame([(2.0**-20,), (0.625,), (0.0,), (None,)], "x double").select(percent_text(F.col("x")))
     assert [row[0] for row in found.collect()] == ["0.000095367431640625%", "62.5%", "0.0%", None]
+
+
+def test_a_damaged_archive_file_is_named(spark):
+    files = [("results/2025-04-01/run-a.json", '[{"request_id": "r", "prediction": 1}]'), ("results/empty/b.json", " \n"), ("c.json", "[]")]
+    columns = "archive_path string, content string"
+    assert [row.request_id for row in archive_rows(spark.createDataFrame(files, columns)).collect()] == ["r"]
+    cut = [*files, ("results/2025-04-02/run-cut.json", '[{"request_id": "r", "pre')]  # cut off for this test
+    with pytest.raises(Exception, match="run-cut.json"):
+        archive_rows(spark.createDataFrame(cut, columns)).collect()
