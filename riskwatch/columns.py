@@ -76,8 +76,6 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
-CORRUPT = "_corrupt_record"
-
 # Request payload: {"request_id": str, "data": {...}}. Features are read as
 # doubles, because a JSON reader turns 1.0 into null in an integer field;
 # the two flags are cast to int afterwards.
@@ -93,10 +91,10 @@ REQUEST_DATA_SCHEMA = T.StructType(
     ]
 )
 
+# The id is read as it is written, to tell text from a number or an object.
 REQUEST_SCHEMA = T.StructType([
-    T.StructField("request_id", T.StringType()),
+    T.StructField("request_id", T.VariantType()),
     T.StructField("data", REQUEST_DATA_SCHEMA),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 
 RESPONSE_SCHEMA = T.StructType([
@@ -105,14 +103,5 @@ RESPONSE_SCHEMA = T.StructType([
         T.StructField("prediction", T.DoubleType()),
         T.StructField("sent_request_at", T.DoubleType()),
     ])),
-    T.StructField("fraud", T.StringType()),
-    T.StructField(CORRUPT, T.StringType()),
+    T.StructField("fraud", T.VariantType()),  # an absent key is null, a null verdict is a void value
 ])
-
-# Parsed request row, as produced by operators.requests.parse_requests.
-PARSED_REQUEST_COLUMNS = (
-    ["offset", "request_id"]
-    + FEATURES
-    + ["TRANSACTION_ID", "TX_FRAUD", "prediction", "sent_request_at",
-       "is_last_message", "run_tag"]
-)

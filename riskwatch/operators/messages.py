@@ -17,31 +17,40 @@ from pyspark.sql import types as T
 
 from riskwatch import columns as C
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": C.CORRUPT}
-
 
 def decode(value: Column | str = "value") -> Column:
     """Message bytes as UTF-8 text."""
     return (F.col(value) if isinstance(value, str) else value).cast("string")
 
 
+def with_object(rows: DataFrame, text: Column, schema: T.StructType) -> DataFrame:
+    """Add ``j``, the one JSON object that ``text`` is.
+
+    It is null where the text is no JSON, another kind of value, or has
+    anything after the object. A reader stops at the end of the first value,
+    so the text is read inside a list that has to end where the text does.
+    A field of another type than the schema's is null and spoils no other.
+    """
+    around = T.StructType([T.StructField("all", T.ArrayType(schema)), T.StructField("end", T.BooleanType())])
+    whole = F.from_json(F.concat(F.lit('{"all":['), text, F.lit('],"end":true}')), around, {"mode": "PERMISSIVE"})
+    sole = F.col("_whole.end") & (F.size("_whole.all") == 1)
+    return (rows.withColumn("_whole", whole)
+            .withColumn("j", F.when(sole, F.get("_whole.all", F.lit(0)))).drop("_whole"))
+
+
 def _parsed_requests(topic: DataFrame) -> DataFrame:
-    text = decode("value")
-    return topic.select(
-        "offset", "timestamp",
-        text.alias("raw"),
-        F.from_json(text, C.REQUEST_SCHEMA, JSON_OPTIONS).alias("j"),
-        F.col("key").cast("string").alias("run_tag"),
-    )
+    rows = topic.select("offset", "timestamp", decode("value").alias("raw"), F.col("key").cast("string").alias("run_tag"))
+    return with_object(rows, F.col("raw"), C.REQUEST_SCHEMA)
 
 
 def _request_reason() -> Column:
-    invalid = (F.col("j").isNull() | F.col(f"j.{C.CORRUPT}").isNotNull()
-               | F.col("j.request_id").isNull() | F.col("j.data").isNull())
+    is_text = F.coalesce(F.schema_of_variant("j.request_id") == "STRING", F.lit(False))
     missing = F.lit(False)
     for f in C.FEATURES:
-        missing = missing | F.col(f"j.data.{f}").isNull() | F.isnan(f"j.data.{f}")
-    return F.when(invalid, F.lit("invalid_json")).when(missing, F.lit("missing_feature"))
+        value = F.col(f"j.data.{f}")
+        missing = missing | value.isNull() | F.isnan(value) | (F.abs(value) == float("inf"))
+    return (F.when(~is_text | F.col("j.data").isNull(), F.lit("invalid_json"))
+            .when(missing, F.lit("missing_feature")))
 
 
 def classify_requests(topic: DataFrame) -> DataFrame:
@@ -55,7 +64,7 @@ def valid_requests(classified: DataFrame, keep_timestamp: bool = False) -> DataF
     extra = [F.col("timestamp")] if keep_timestamp else []
     return classified.where(F.col("reason").isNull()).select(
         "offset",
-        F.col("j.request_id").alias("request_id"),
+        F.try_variant_get("j.request_id", "$", "string").alias("request_id"),
         *feats,
         F.col("j.data.TRANSACTION_ID").alias("TRANSACTION_ID"),
         F.col("j.data.TX_FRAUD").cast("int").alias("TX_FRAUD"),
@@ -84,12 +93,9 @@ def project_fields(topic: DataFrame, fields: Sequence[str] = ("request_id", "dat
     Objects come back as their JSON text and strings as plain text; a message
     that does not parse gives nulls.
     """
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                          + [T.StructField(C.CORRUPT, T.StringType())])
-    j = F.from_json(decode("value"), schema, JSON_OPTIONS)
-    parsed = topic.select("offset", j.alias("j"))
-    ok = F.col("j").isNotNull() & F.col(f"j.{C.CORRUPT}").isNull()
-    return parsed.select("offset", *[F.when(ok, F.col(f"j.{f}")).alias(f) for f in fields])
+    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    parsed = with_object(topic.select("offset", "value"), decode("value"), schema)
+    return parsed.select("offset", *[F.col(f"j.{f}").alias(f) for f in fields])
 
 
 def parse_responses(topic: DataFrame) -> DataFrame:
@@ -99,15 +105,11 @@ def parse_responses(topic: DataFrame) -> DataFrame:
     non-null value and null for a null ``fraud``. ``received_at`` is the
     message timestamp.
     """
-    text = decode("value")
-    parsed = topic.select(
-        "offset", "timestamp",
-        F.json_object_keys(text).alias("keys"),
-        F.from_json(text, C.RESPONSE_SCHEMA, JSON_OPTIONS).alias("j"),
-    )
-    fraud = F.col("j.fraud")
-    verdict = F.when(fraud.isNull(), F.lit(None).cast("int")).when(fraud == "True", 1).otherwise(0)
-    return (parsed.where(F.coalesce(F.array_contains("keys", "fraud"), F.lit(False)))
+    parsed = with_object(topic.select("offset", "timestamp", "value"), decode("value"), C.RESPONSE_SCHEMA)
+    kind = F.schema_of_variant("j.fraud")
+    flagged = (kind == "STRING") & (F.try_variant_get("j.fraud", "$", "string") == "True")
+    verdict = F.when(kind == "VOID", F.lit(None).cast("int")).when(flagged, 1).otherwise(0)
+    return (parsed.where(F.col("j.fraud").isNotNull())
             .select("offset",
                     F.col("j.request_id").alias("request_id"),
                     verdict.cast("int").alias("verdict"),

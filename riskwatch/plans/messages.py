@@ -47,7 +47,7 @@ def encode_responses(spark: SparkSession, tables_dir: str, include_data: bool =
 
 def reconcile_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sent request with its last verdict and arrival time; null when unanswered."""
-    return ledger_of(spark, tables_dir).drop("run_tag")
+    return ledger_of(spark, tables_dir).drop("run_tag", "offset")
 
 
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,13 +76,14 @@ def row_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("request_id", "run_tag", rc.latency_seconds().alias("latency_seconds")))
 
 
-def _ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rc.with_ordinals(ledger_of(spark, tables_dir))
+def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rc.tagged_runs(ledger_of(spark, tables_dir))
 
 
 def message_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Send and arrival positions of each request within its run."""
-    return _ordered(spark, tables_dir).select("run_tag", "request_id", "send_ordinal", "arrival_ordinal")
+    placed = rc.with_arrival_ordinal(rc.with_send_ordinal(_runs(spark, tables_dir)))
+    return placed.select("run_tag", "request_id", "send_ordinal", "arrival_ordinal")
 
 
 def mark_last_message(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,22 +93,28 @@ def mark_last_message(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per second of each run, from its first send to its final verdict."""
-    return rc.run_throughput(_ordered(spark, tables_dir))
+    return rc.run_throughput(_runs(spark, tables_dir))
 
 
 def throughput_midpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consumer's midpoint throughput figure of each run (about twice the true rate)."""
-    return rc.run_throughput_midpoint(_ordered(spark, tables_dir))
+    return rc.run_throughput_midpoint(rc.with_arrival_ordinal(_runs(spark, tables_dir)))
 
 
 def mean_latency(spark: SparkSession, tables_dir: str, warmup: int = 3500) -> DataFrame:
     """Mean latency of each run after skipping ``warmup`` early arrivals."""
-    return rc.run_mean_latency(_ordered(spark, tables_dir), warmup)
+    return rc.run_mean_latency(rc.with_arrival_ordinal(_runs(spark, tables_dir)), warmup)
 
 
 def final_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latency of the last-arriving answered request of each run."""
-    return rc.run_final_latency(_ordered(spark, tables_dir))
+    return rc.run_final_latency(_runs(spark, tables_dir))
+
+
+def load_test_report(spark: SparkSession, tables_dir: str, warmup: int = 3500) -> DataFrame:
+    """Throughput, mean latency after warm-up and last latency of each run, in sending order."""
+    sent = _runs(spark, tables_dir).where(F.col("sent_request_at").isNotNull())
+    return rc.load_test_figures(rc.with_send_ordinal(sent, ties="offset"), warmup)
 
 
 def result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
