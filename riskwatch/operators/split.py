@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskwatch import columns as C
@@ -71,6 +71,13 @@ def test_day_rows(unique_tx: DataFrame, d0: DataFrame, delta_train: int = 7,
                     F.col("_r.day_offset").cast("int").alias("day_offset"), C.TX_TIME_DAYS))
 
 
+def test_rows(unique_tx: DataFrame, d0: DataFrame, delta_train: int = 7, delta_delay: int = 7,
+              delta_test: int = 7) -> DataFrame:
+    """Rows of the test days, blocked customers included; ``d0`` null gives none."""
+    offset = F.col(C.TX_TIME_DAYS) - (F.col("d0") + delta_train + delta_delay)
+    return with_d0(unique_tx, d0).where((offset >= 0) & (offset < delta_test)).drop("d0")
+
+
 def blocklist(unique_tx: DataFrame, d0: DataFrame, start, delta_train: int = 7,
               delta_delay: int = 7, delta_test: int = 7) -> DataFrame:
     """First test day from which each known-defrauded customer is excluded."""
@@ -112,8 +119,7 @@ def delayed_split(unique_tx: DataFrame, start, delta_train: int = 7, delta_delay
     base = unique_tx.select(C.TRANSACTION_ID, C.CUSTOMER_ID, C.TX_DATETIME, C.TX_TIME_DAYS, C.TX_FRAUD)
     train = train_rows(base, start, delta_train)
     d0 = first_train_day(train)
-    days = test_day_rows(base, d0, delta_train, delta_delay, delta_test).where(F.col("role") == "test")
-    test = base.join(days.select(C.TRANSACTION_ID), C.TRANSACTION_ID, "left_semi")
+    test = test_rows(base, d0, delta_train, delta_delay, delta_test)
     test = exclude_blocked(test, blocklist(base, d0, start, delta_train, delta_delay, delta_test))
     cols = [C.TRANSACTION_ID, C.CUSTOMER_ID, C.TX_TIME_DAYS, C.TX_FRAUD]
     return (train.select(*cols, F.lit("train").alias("split"))
@@ -151,10 +157,14 @@ def day_index(unique_tx: DataFrame, origin: dt.date | str) -> DataFrame:
                             (idx == F.col(C.TX_TIME_DAYS)).alias("matches_stored"))
 
 
+def fraud_between(start, end) -> Column:
+    """Predicate: a fraud with ``start <= TX_DATETIME < end``."""
+    t = F.col(C.TX_DATETIME)
+    return ((F.col(C.TX_FRAUD) == 1) & (t >= F.timestamp_micros(F.lit(instant_micros(start))))
+            & (t < F.timestamp_micros(F.lit(instant_micros(end)))))
+
+
 def defrauded_customers(unique_tx: DataFrame, start, end) -> DataFrame:
     """Distinct customers with a fraud in ``[start, end)``, with their fraud count."""
-    t = F.col(C.TX_DATETIME)
-    in_period = (t >= F.timestamp_micros(F.lit(instant_micros(start))))\
-        & (t < F.timestamp_micros(F.lit(instant_micros(end))))
-    return (unique_tx.where((F.col(C.TX_FRAUD) == 1) & in_period)
+    return (unique_tx.where(fraud_between(start, end))
             .groupBy(C.CUSTOMER_ID).agg(F.count(F.lit(1)).alias("frauds")))

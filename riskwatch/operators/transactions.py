@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskwatch import columns as C
@@ -27,6 +27,20 @@ def unique_transactions(df: DataFrame, cols: Sequence[str] | None = None) -> Dat
     return df.groupBy(C.TRANSACTION_ID).agg(*[F.min_by(F.col(c), order).alias(c) for c in keep])
 
 
+def unique_where(df: DataFrame, condition: Column, cols: Sequence[str]) -> DataFrame:
+    """One row per TRANSACTION_ID whose earliest delivery meets ``condition``, which reads ``cols`` only.
+
+    The condition first goes to the scan, on any delivery, for the smallest
+    and the greatest id that can qualify; then only rows between these two
+    are gathered and deduplicated. Ids ascend with time, so for a period that
+    is about the period's own rows, and the result is right for any ids.
+    """
+    low, high = df.where(condition).agg(F.min(C.TRANSACTION_ID), F.max(C.TRANSACTION_ID)).first()
+    id_ = F.col(C.TRANSACTION_ID)
+    reached = id_.isNull() if low is None else id_.isNull() | id_.between(low, high)
+    return unique_transactions(df.where(reached), cols).where(condition)
+
+
 QUARANTINE_REASONS = ("null_datetime", "null_terminal", "repeated")
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from riskwatch import columns as C
 from riskwatch.operators import split as sp
-from riskwatch.operators.transactions import unique_transactions
+from riskwatch.operators.transactions import unique_transactions, unique_where
+from riskwatch.session import read_back, run_dir
 from riskwatch.sources.transactions import read_transactions
 
 DEFAULT_START = "2025-04-01T00:00:00"
@@ -21,8 +22,27 @@ def _unique(spark: SparkSession, tables_dir: str, cols=SPLIT_COLUMNS) -> DataFra
 
 
 def _train(spark: SparkSession, tables_dir: str, start, delta_train: int) -> DataFrame:
-    rows = unique_transactions(read_transactions(spark, tables_dir), SPLIT_COLUMNS)
-    return rows.where(sp.in_train_period(start, delta_train))
+    return unique_where(read_transactions(spark, tables_dir), sp.in_train_period(start, delta_train), SPLIT_COLUMNS)
+
+
+def split_history(spark: SparkSession, tables_dir: str, start=DEFAULT_START, delta_train: int = 7,
+                  delta_delay: int = 7, delta_test: int = 7) -> DataFrame:
+    """The unique transactions that a split can depend on, written once.
+
+    These are the training period's rows and those of the reveal and test
+    days, whichever of the period's days turns out to be the first. Every
+    part of a split is cut from this table, so the history is deduplicated
+    once and only in the part that matters.
+    """
+    raw, training = read_transactions(spark, tables_dir), sp.in_train_period(start, delta_train)
+    first, last = raw.where(training).agg(F.min(C.TX_TIME_DAYS), F.max(C.TX_TIME_DAYS)).first()
+    needed = training
+    if first is not None:
+        needed = needed | F.col(C.TX_TIME_DAYS).between(first + delta_train - 1,
+                                                        last + delta_train + delta_delay + delta_test - 1)
+    rows, path = unique_where(raw, needed, SPLIT_COLUMNS), run_dir(spark, "split_history")
+    rows.write.parquet(path)
+    return read_back(spark, path, rows)
 
 
 def filter_train_period(spark: SparkSession, tables_dir: str, start=DEFAULT_START,
@@ -41,26 +61,26 @@ def first_train_day(spark: SparkSession, tables_dir: str, start=DEFAULT_START,
 def test_day_rows(spark: SparkSession, tables_dir: str, start=DEFAULT_START, delta_train: int = 7,
                   delta_delay: int = 7, delta_test: int = 7) -> DataFrame:
     """Rows of each test day and label-reveal day, by offset from the first training day."""
-    d0 = sp.first_train_day(_train(spark, tables_dir, start, delta_train))
-    return sp.test_day_rows(_unique(spark, tables_dir, [C.TX_TIME_DAYS]), d0,
-                            delta_train, delta_delay, delta_test)
+    rows = split_history(spark, tables_dir, start, delta_train, delta_delay, delta_test)
+    d0 = sp.first_train_day(sp.train_rows(rows, start, delta_train))
+    return sp.test_day_rows(rows, d0, delta_train, delta_delay, delta_test)
 
 
 def blocklist_timeline(spark: SparkSession, tables_dir: str, start=DEFAULT_START,
                        delta_train: int = 7, delta_delay: int = 7, delta_test: int = 7) -> DataFrame:
     """For each customer known to be defrauded in time, the first blocked test day."""
-    d0 = sp.first_train_day(_train(spark, tables_dir, start, delta_train))
-    return sp.blocklist(_unique(spark, tables_dir), d0, start, delta_train, delta_delay, delta_test)
+    rows = split_history(spark, tables_dir, start, delta_train, delta_delay, delta_test)
+    d0 = sp.first_train_day(sp.train_rows(rows, start, delta_train))
+    return sp.blocklist(rows, d0, start, delta_train, delta_delay, delta_test)
 
 
 def exclude_known_defrauded(spark: SparkSession, tables_dir: str, start=DEFAULT_START,
                             delta_train: int = 7, delta_delay: int = 7,
                             delta_test: int = 7) -> DataFrame:
     """Per test day: rows, rows dropped for blocked customers, rows and frauds kept."""
-    rows = _unique(spark, tables_dir)
-    d0 = sp.first_train_day(_train(spark, tables_dir, start, delta_train))
-    days = sp.test_day_rows(rows, d0, delta_train, delta_delay, delta_test).where(F.col("role") == "test")
-    test = rows.join(days.select(C.TRANSACTION_ID), C.TRANSACTION_ID, "left_semi")
+    rows = split_history(spark, tables_dir, start, delta_train, delta_delay, delta_test)
+    d0 = sp.first_train_day(sp.train_rows(rows, start, delta_train))
+    test = sp.test_rows(rows, d0, delta_train, delta_delay, delta_test)
     blocked = sp.blocklist(rows, d0, start, delta_train, delta_delay, delta_test)
     flagged = sp.flag_blocked(test, blocked)
     return (flagged.groupBy(C.TX_TIME_DAYS)
@@ -74,7 +94,8 @@ def delayed_train_test_split(spark: SparkSession, tables_dir: str, start=DEFAULT
                              delta_train: int = 7, delta_delay: int = 7,
                              delta_test: int = 7) -> DataFrame:
     """Training week and delayed test week, known victims removed from the test."""
-    return sp.delayed_split(_unique(spark, tables_dir), start, delta_train, delta_delay, delta_test)
+    rows = split_history(spark, tables_dir, start, delta_train, delta_delay, delta_test)
+    return sp.delayed_split(rows, start, delta_train, delta_delay, delta_test)
 
 
 def period_calendar(spark: SparkSession, tables_dir: str, start: dt.date | str = "2025-04-01",
@@ -92,6 +113,6 @@ def day_index(spark: SparkSession, tables_dir: str, origin: dt.date | str = "202
 def defrauded_customers(spark: SparkSession, tables_dir: str, start=DEFAULT_START,
                         end="2025-04-08T00:00:00") -> DataFrame:
     """Customers with at least one fraud in ``[start, end)`` and their fraud count."""
-    rows = unique_transactions(read_transactions(spark, tables_dir),
-                               [C.CUSTOMER_ID, C.TX_DATETIME, C.TX_FRAUD])
-    return sp.defrauded_customers(rows.where(F.col(C.TX_FRAUD) == 1), start, end)
+    frauds = unique_where(read_transactions(spark, tables_dir), sp.fraud_between(start, end),
+                          [C.CUSTOMER_ID, C.TX_DATETIME, C.TX_FRAUD])
+    return sp.defrauded_customers(frauds, start, end)

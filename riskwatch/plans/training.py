@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskwatch import columns as C
-from riskwatch.functions.time import MICROS_PER_DAY, as_date, instant_micros
+from riskwatch.functions.time import as_date
 from riskwatch.operators import model as mdl
 from riskwatch.operators import runs as rn
-from riskwatch.operators.split import delayed_split
-from riskwatch.operators.transactions import unique_transactions
+from riskwatch.operators.split import delayed_split, in_train_period
+from riskwatch.operators.transactions import unique_where
 from riskwatch.plans.runs import feedback_rows, write_metric_record
-from riskwatch.plans.split import DEFAULT_START, SPLIT_COLUMNS
+from riskwatch.plans.split import DEFAULT_START, split_history
 from riskwatch.plans.transactions import transaction_features
 from riskwatch.session import read_back, run_dir
 from riskwatch.sources import registry as reg
@@ -39,7 +39,7 @@ def split_with_features(spark: SparkSession, tables_dir: str, work: str, start=D
     the table rather than from the raw files. Features are computed for the
     split's transactions only, from the history their windows reach.
     """
-    rows = unique_transactions(read_transactions(spark, tables_dir), SPLIT_COLUMNS)
+    rows = split_history(spark, tables_dir, start, delta_train, delta_delay, delta_test)
     split = delayed_split(rows, start, delta_train, delta_delay, delta_test)
     split.write.mode("overwrite").parquet(f"{work}/split")
     split = read_back(spark, f"{work}/split", split)
@@ -132,6 +132,18 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SE
                     F.lit(version["version_id"]).cast("long").alias("version_id")))
 
 
+def score_train_and_test(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED,
+                         partitions: int | None = None) -> DataFrame:
+    """Training and test rows scored by one forest, to see how far it overfits."""
+    work = run_dir(spark, "score_train_and_test")
+    split, features = split_with_features(spark, tables_dir, work)
+    train = mdl.training_frame(split.where(F.col("split") == "train"), features, _partitions(spark, partitions))
+    scored = mdl.score(fit_forest(spark, train, seed), mdl.scoring_frame(split, features, ["split"]),
+                       keep=[C.TRANSACTION_ID, "split", C.TX_FRAUD])
+    scored.write.parquet(f"{work}/scored")
+    return spark.read.parquet(f"{work}/scored")
+
+
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("train_rows", T.LongType()),
     T.StructField("test_rows", T.LongType()),
@@ -202,11 +214,12 @@ RETRAIN_SCHEMA = T.StructType([
 
 
 def retrain_with_feedback(spark: SparkSession, tables_dir: str, as_of: dt.date | str = "2025-04-25",
-                          history_days: int = 7, seed: int = DEFAULT_SEED,
+                          history_days: int = 7, seed: int = DEFAULT_SEED, delay_days: int = 7,
                           models_root: str | None = None, partitions: int | None = None) -> DataFrame:
     """Retrain on recent history plus the feedback rows promoted on ``as_of``.
 
-    History is the ``history_days`` days of transactions before ``as_of``;
+    History is the latest ``history_days`` days of transactions whose labels
+    are known on ``as_of``, ``delay_days`` after the transaction;
     feedback rows (archived results of ``as_of``) are joined to the feature
     table by transaction id and labelled with their recorded TX_FRAUD. A
     transaction in both keeps one row. The model is saved as a new version
@@ -215,17 +228,15 @@ def retrain_with_feedback(spark: SparkSession, tables_dir: str, as_of: dt.date |
     work = run_dir(spark, "retrain")
     root = models_root or f"{work}/models"
     day = as_date(as_of)
-    end = instant_micros(day)
-    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc) - dt.timedelta(days=history_days)
-    features = transaction_features(spark, tables_dir, out_path=f"{work}/features")
-    raw = read_transactions(spark, tables_dir)
-    in_history = ((F.col(C.TX_DATETIME) >= F.lit(start))
-                  & (F.col(C.TX_DATETIME) < F.timestamp_micros(F.lit(end))))
-    history = unique_transactions(raw, [C.TX_DATETIME, C.TX_FRAUD]).where(in_history).drop(C.TX_DATETIME)
+    start = (dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+             - dt.timedelta(days=delay_days + history_days))
+    history = unique_where(read_transactions(spark, tables_dir), in_train_period(start, history_days),
+                           [C.TX_DATETIME, C.TX_FRAUD]).drop(C.TX_DATETIME)
     feedback = (feedback_rows(spark, tables_dir, day)
                 .select(C.TRANSACTION_ID, F.col(C.TX_FRAUD).cast("int").alias(C.TX_FRAUD))
                 .dropDuplicates([C.TRANSACTION_ID]))
     rows = history.join(feedback.select(C.TRANSACTION_ID), C.TRANSACTION_ID, "left_anti").unionByName(feedback)
+    features = transaction_features(spark, tables_dir, out_path=f"{work}/features", targets=rows)
     train = mdl.training_frame(rows, features, _partitions(spark, partitions)).cache()
     t0 = time.perf_counter()
     model = fit_forest(spark, train, seed)

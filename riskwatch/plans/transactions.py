@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from riskwatch import columns as C
 from riskwatch.functions.missing import replace_missing
+from riskwatch.functions.time import MICROS_PER_DAY
 from riskwatch.operators import features as feat
-from riskwatch.operators.transactions import quarantine, unique_transactions
+from riskwatch.operators.transactions import quarantine, unique_transactions, unique_where
 from riskwatch.operators.windows import DEFAULT_SLICE_MICROS
 from riskwatch.session import read_back, run_dir
 from riskwatch.sources import transactions as src
@@ -49,13 +50,32 @@ def load_transaction_history(spark: SparkSession, tables_dir: str,
     """Load a file-date range into the clean history table and return the range.
 
     The table at ``history_path`` is partitioned by ``file_date``; a rerun
-    replaces only the dates it writes and leaves the other dates as they were.
+    replaces the range's dates, also those that have no rows any more, and
+    leaves the other dates as they were. A transaction that one of those
+    holds already is not stored again.
     """
+    return _store_history(src.scan_daily_range(spark, tables_dir, first, last), first, last, history_path)
+
+
+def _store_history(delivered: DataFrame, first, last, history_path: str | None) -> DataFrame:
+    spark = delivered.sparkSession
     path = history_path or run_dir(spark, "history")
-    rows = src.load_history(spark, tables_dir, first, last)
-    src.write_history(rows, path)
+    rows = src.clean_history(delivered)
+    src.write_history(rows, path, first, last)
     written = read_back(spark, path, rows, [C.FILE_DATE])
-    return (src.in_file_range(written, first, last).select(*C.TRANSACTION_COLUMNS))
+    return src.in_file_range(written, first, last).select(*C.TRANSACTION_COLUMNS)
+
+
+def load_daily_text_files(spark: SparkSession, folder: str, first: dt.date | str = "2025-04-01",
+                          last: dt.date | str = "2025-04-21", history_path: str | None = None,
+                          rejects_path: str | None = None) -> DataFrame:
+    """Load a range of tab-separated daily files into the clean history table and return the range.
+
+    Broken lines go to ``rejects_path`` with the name of their file.
+    """
+    delivered, rejects = src.read_daily_text_files(spark, folder, first, last)
+    rejects.write.mode("overwrite").parquet(rejects_path or run_dir(spark, "rejected_lines"))
+    return _store_history(delivered, first, last, history_path)
 
 
 def confirmed_fraud_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,10 +127,21 @@ def compute_features(spark: SparkSession, tables_dir: str, delay_days: int = 7,
     """The fifteen features of every transaction with a known time (lazy).
 
     With ``targets``, only those transactions (by TRANSACTION_ID) are
-    featurized, from the part of the history their windows reach.
+    featurized. Their ids bound their times, and the times the part of the
+    history that their windows reach; both bounds go to the scan.
     """
     raw = src.read_transactions(spark, tables_dir)
-    rows = unique_transactions(raw, [C.TX_DATETIME, C.CUSTOMER_ID, C.TERMINAL_ID, C.TX_AMOUNT, C.TX_FRAUD])
+    cols = [C.TX_DATETIME, C.CUSTOMER_ID, C.TERMINAL_ID, C.TX_AMOUNT, C.TX_FRAUD]
+    if targets is None:
+        rows = unique_transactions(raw, cols)
+    else:
+        low, high = targets.agg(F.min(C.TRANSACTION_ID), F.max(C.TRANSACTION_ID)).first()
+        time = F.unix_micros(C.TX_DATETIME)
+        first, last = raw.where(F.col(C.TRANSACTION_ID).between(low, high)).agg(F.min(time), F.max(time)).first()
+        reach = (delay_days + max(C.WINDOW_DAYS)) * MICROS_PER_DAY
+        begin, end = (F.timestamp_micros(F.lit(at).cast("long")) for at in
+                      (None if first is None else first - reach, last))
+        rows = unique_where(raw, F.col(C.TX_DATETIME).between(begin, end), cols)
     return feat.transaction_features(rows, delay_days, last_night_hour, slice_micros, targets)
 
 

@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskwatch import columns as C
 from riskwatch.functions.missing import replace_missing
 from riskwatch.functions.time import as_date
-from riskwatch.session import table_path
+from riskwatch.session import path_exists, read_back, table_path
 from riskwatch.sources.layout import clustered_by_date
 
 TRANSACTION_SCHEMA = T.StructType([
@@ -77,33 +77,37 @@ def file_age_days(spark: SparkSession, tables_dir: str,
                     "rows"))
 
 
-def read_daily_text_files(spark: SparkSession, folder: str,
-                          first: dt.date | str, last: dt.date | str,
-                          sep: str = "\t") -> DataFrame:
-    """Read tab-separated daily files ``YYYY-MM-DD.csv`` dated in a range.
+def _typed(text: Column, data_type: T.DataType) -> Column:
+    """A field's value, null if empty; whole numbers may be written as ``2.0``, times are UTC."""
+    text = F.nullif(text, F.lit(""))
+    if isinstance(data_type, T.TimestampType):
+        return F.concat(text, F.lit("Z")).try_cast(data_type)
+    if isinstance(data_type, T.DoubleType):
+        return text.try_cast(data_type)
+    return F.coalesce(text.try_cast(data_type), text.try_cast("double").try_cast(data_type))
 
-    Columns are bound by header name and cast to the table's types; counts
-    that were written as ``2.0`` survive because everything is read as text
-    first. ``file_date`` comes from the file name, and the range predicate on
-    the file metadata prunes files before they are read.
+
+def read_daily_text_files(spark: SparkSession, folder: str, first: dt.date | str, last: dt.date | str,
+                          sep: str = "\t") -> tuple[DataFrame, DataFrame]:
+    """(transaction rows, rejected lines) of the files ``YYYY-MM-DD.csv`` dated in a range.
+
+    Files outside the range are not opened. Each file's header line says which
+    field is which column; ``file_date`` comes from the file's name. Lines with
+    another number of fields than the header, and all lines of a file without
+    one, are rejected with the file's name.
     """
-    raw = (spark.read.option("header", True).option("sep", sep)
-           .option("pathGlobFilter", "*.csv").csv(folder))
-    file_date = F.to_date(F.substring_index(F.col("_metadata.file_name"), ".", 1))
-    raw = raw.withColumn(C.FILE_DATE, file_date)
-    raw = raw.where(F.col(C.FILE_DATE).between(F.lit(as_date(first)), F.lit(as_date(last))))
-    cols = []
-    for field in TRANSACTION_SCHEMA.fields:
-        if field.name == C.FILE_DATE:
-            cols.append(F.col(C.FILE_DATE))
-        elif field.name in raw.columns:
-            src = F.col(field.name)
-            if isinstance(field.dataType, (T.LongType, T.IntegerType)):
-                src = src.cast("double")
-            cols.append(src.cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    name = F.col("_metadata.file_name")
+    lines = (spark.read.option("pathGlobFilter", "*.csv").text(folder)
+             .where(name.between(f"{as_date(first)}.csv", f"{as_date(last)}.csv") & (F.col("value") != ""))
+             .select(name.alias("file_name"), F.col("value").alias("line"), F.split("value", sep, -1).alias("_fields")))
+    is_header = F.array_contains("_fields", C.TRANSACTION_ID)
+    headers = lines.where(is_header).select("file_name", F.col("_fields").alias("_names")).distinct()
+    rows = lines.where(~is_header).join(headers, "file_name", "left")
+    fits = F.coalesce(F.size("_names") == F.size("_fields"), F.lit(False))
+    fields = [_typed(F.get("_fields", F.array_position("_names", f.name).cast("int") - 1), f.dataType).alias(f.name)
+              for f in TRANSACTION_SCHEMA.fields if f.name != C.FILE_DATE]
+    day = F.to_date(F.substring_index("file_name", ".", 1)).alias(C.FILE_DATE)
+    return rows.where(fits).select(*fields, day), rows.where(~fits).select("file_name", "line")
 
 
 def earliest_delivery(df: DataFrame) -> DataFrame:
@@ -120,22 +124,22 @@ def earliest_delivery(df: DataFrame) -> DataFrame:
             .select(C.TRANSACTION_ID, *[F.col(f"_row.{c}").alias(c) for c in others], "deliveries"))
 
 
-def load_history(spark: SparkSession, tables_dir: str,
-                 first: dt.date | str = "2025-03-01",
-                 last: dt.date | str = "2025-04-29") -> DataFrame:
-    """The clean history of a file range: one row per transaction, -1 made 0.
-
-    Only files dated in the range are read; each transaction keeps its
-    earliest file in the range. Nulls stay null (rows with a null time are
-    kept); every numeric -1 becomes 0.
-    """
-    rows = scan_daily_range(spark, tables_dir, first, last)
-    unique = earliest_delivery(rows).drop("deliveries")
-    return replace_missing(unique.select(*C.TRANSACTION_COLUMNS))
+def clean_history(rows: DataFrame) -> DataFrame:
+    """One row per transaction, from its earliest file, with every numeric -1 made 0; nulls stay."""
+    return replace_missing(earliest_delivery(rows).select(*C.TRANSACTION_COLUMNS))
 
 
-def write_history(df: DataFrame, path: str) -> None:
-    """Write history partitioned by ``file_date``, replacing only the dates written."""
+def write_history(df: DataFrame, path: str, first: dt.date | str, last: dt.date | str) -> None:
+    """Write a range's history, partitioned by ``file_date``, in place of what the table held of these dates."""
+    spark, emptied = df.sparkSession, []
+    if path_exists(spark, path):
+        stored = read_back(spark, path, df, [C.FILE_DATE])
+        emptied = [row[0] for row in in_file_range(stored, first, last).select(C.FILE_DATE).distinct()
+                   .join(df.select(C.FILE_DATE), C.FILE_DATE, "left_anti").collect()]
+        elsewhere = stored.where(~F.col(C.FILE_DATE).between(F.lit(as_date(first)), F.lit(as_date(last))))
+        df = df.join(elsewhere.select(C.TRANSACTION_ID), C.TRANSACTION_ID, "left_anti")
     (clustered_by_date(df, C.FILE_DATE, C.TRANSACTION_ID)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(C.FILE_DATE).parquet(path))
+    for day in emptied:  # at most one for each date of the range
+        df.where("false").drop(C.FILE_DATE).write.mode("overwrite").parquet(f"{path}/{C.FILE_DATE}={day:%Y-%m-%d}")
