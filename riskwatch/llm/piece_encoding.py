@@ -34,8 +34,8 @@ from riskwatch.llm.columns import list_column, list_rows, strings
 
 #: How models write a space; the same character in a text counts as one.
 SPACE = "▁"
-#: Parts and pairs remembered by each Python worker, in at most about 90 MB.
-MOST_PARTS, MOST_PAIRS = 300_000, 160_000
+#: Parts and pairs remembered by each Python worker, in at most about 115 MB.
+MOST_PARTS, MOST_PAIRS = 380_000, 210_000
 #: Longer parts are rare and hardly repeat.
 LONGEST_REMEMBERED = 60
 
