@@ -3,7 +3,8 @@
 Letters written as digits or signs, single letters kept apart and letters
 repeated at length are read as the output of a noisy channel: each such word
 gives a lattice of the characters it may stand for, and the path that a
-character model of the corpus finds likeliest is the restored word. Word
+character model of the corpus finds likeliest is the restored word. Letters kept apart
+may belong to several words, which the words of the corpus tell. Word
 beginnings that mark toxic texts are learned from labelled documents, and a
 text is scored by the worst of its restored words.
 
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import pickle
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -46,6 +48,8 @@ CODE = bytes(0 if not chr(i).islower() else i - 96 if i < 123 else 27 + i % 32 f
 #: Word beginnings told apart by length, besides whole words.
 BEGINNINGS = range(4, 8)
 MOST_WORDS = 500_000
+#: Words that letters kept apart are put together to; others are spelled by the character model, at this log-chance.
+MOST_KNOWN, UNKNOWN = 100_000, -7.0
 #: Log-odds from which a word counts as bad.
 BAD = 2.0
 
@@ -75,38 +79,128 @@ def character_model(documents: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True)).astype("f4")
 
 
+def word_shares(documents: DataFrame, most: int = MOST_KNOWN) -> dict[str, float]:
+    """Log-share of each of the ``most`` frequent words among all words of ``documents``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            for text in strings(batch["text"]):
+                counts.update(text.lower().split())
+                if len(counts) > MOST_KNOWN:
+                    yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
+                    counts.clear()
+        yield pa.RecordBatch.from_pydict({"word": pa.array(counts, pa.string()), "n": pa.array(counts.values(), pa.int64())})
+
+    counted = documents.select("text").mapInArrow(count, "word string, n long")
+    counted = counted.withColumn("word", F.regexp_replace("word", r"^[^\p{L}]+|[^\p{L}]+$", ""))
+    rows = counted.where(F.col("word").rlike(r"^\p{L}+$")).groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()
+    total = sum(n for _, n in rows)
+    return {word: float(np.log(n / total)) for word, n in rows}
+
+
 def _choices(word: str) -> list[list[str]]:
     """What each run of equal characters may stand for; signs between letters may stand for nothing."""
     steps = []
     for character, run in groupby(word.lower()):
-        n = len(list(run))
+        n = sum(1 for _ in run)
         letters = STANDS_FOR.get(character, character if character.isalpha() else "")
         steps.append([letter * times for letter in letters for times in (1, 2)[:n]] or [""])
     return steps
 
 
+def _code(character: str) -> int:
+    return CODE[character.encode("latin-1", "replace")[0]]
+
+
+def _read(last: tuple | None) -> str:
+    """The choices of a path, which holds the last one and the path before it."""
+    read = []
+    while last:
+        last, choice = last
+        read.append(choice)
+    return "".join(reversed(read))
+
+
 def restore_word(word: str, likelihood: np.ndarray) -> str:
     """The likeliest reading of a disguised word."""
-    paths = {(0, 0): (0.0, "")}
+    table = memoryview(likelihood)
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for choices in _choices(word[:LONGEST]):
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in paths.items():
-            for choice in choices:
-                x, y, total = a, b, score
-                for code in choice.encode("latin-1", "replace").translate(CODE):
-                    total += float(likelihood[x, y, code])
-                    x, y = y, code
-                if (x, y) not in reached or total > reached[x, y][0]:
-                    reached[x, y] = total, text + choice
+        reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for choice in choices:
+            codes = [*map(_code, choice)]
+            for (a, b), (score, last) in paths.items():
+                for code in codes:
+                    score += table[a, b, code]
+                    a, b = b, code
+                if (a, b) not in reached or score > reached[a, b][0]:
+                    reached[a, b] = score, (last, choice)
         paths = reached
-    return max((score + float(likelihood[a, b, 0]), text) for (a, b), (score, text) in paths.items())[1]
+    return _read(max(((score + table[a, b, 0], last) for (a, b), (score, last) in paths.items()), key=lambda end: end[0])[1])
+
+
+class Separator:
+    """Finds the words in letters that were kept apart, where any letter may begin a new one.
+
+    A path is inside a known word, whose letters so far are its state, or
+    inside an unknown one, which the character model spells.
+    """
+
+    def __init__(self, shares: dict[str, float], likelihood: np.ndarray):
+        self.shares, self.table, self.order = shares, memoryview(likelihood), sorted(shares)
+
+    def _begins(self, letters: str) -> bool:
+        at = bisect_left(self.order, letters)
+        return at < len(self.order) and self.order[at].startswith(letters)
+
+    def _step(self, paths: dict, character: str) -> dict:
+        """The paths after one more letter, or after the end of a word."""
+        reached: dict = {}
+
+        def reach(state: str | tuple[int, int], score: float, last: tuple | None) -> None:
+            if state not in reached or score > reached[state][0]:
+                reached[state] = score, last
+
+        code = _code(character)
+        for state, (score, last) in paths.items():
+            if isinstance(state, tuple):
+                reach("" if character == " " else (state[1], code), score + self.table[*state, code], last)
+            elif character == " ":
+                if state in self.shares:
+                    reach("", score + self.shares[state], last)
+            else:
+                if self._begins(state + character):
+                    reach(state + character, score, last)
+                if not state:
+                    reach((0, code), score + UNKNOWN + self.table[0, 0, code], last)
+        return reached
+
+    def words(self, letters: str) -> str:
+        """The likeliest words, with spaces between them."""
+        paths: dict = {"": (0.0, None)}
+        for choices in _choices(letters):
+            choices = choices + [f"{choice[0]} {choice[0]}" for choice in choices if len(choice) == 2]
+            reached: dict = {}
+            for begin, before in (("", paths), (" ", self._step(paths, " "))):
+                for choice in choices:
+                    after = before
+                    for character in choice:
+                        after = self._step(after, character)
+                    for state, (score, last) in after.items():
+                        if state not in reached or score > reached[state][0]:
+                            reached[state] = score, (last, begin + choice)
+            paths = reached
+        end = self._step(paths, " ") or paths
+        return _read(max(end.values(), key=lambda path: path[0])[1])
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """What scoring needs: the character model, the weights of word beginnings and of a text's worst words."""
+    """What scoring needs: the character model, the known words, the weights of word beginnings and of a text's worst words."""
 
     likelihood: np.ndarray
+    shares: dict[str, float] = field(default_factory=dict)
     beginnings: dict[str, float] = field(default_factory=dict)
     weights: tuple[float, ...] = ()
     constant: float = 0.0
@@ -123,6 +217,8 @@ class Reader:
         self.model = model
         self.restored = Remembered(self._restored, MOST_WORDS // 5)
         self.badness = Remembered(self._badness, MOST_WORDS)
+        self.separator = Separator(model.shares, model.likelihood)
+        self.together = Remembered(self._together, MOST_WORDS // 50)
 
     def _restored(self, word: str) -> str:
         core = EDGES.sub("", word)
@@ -133,10 +229,13 @@ class Reader:
         word = self.restored[word] if DISGUISED.search(core) else core.lower()
         return max(map(self.model.beginnings.get, _beginnings(word), [0.0] * 9))
 
-    @staticmethod
-    def words(text: str) -> list[str]:
+    def _together(self, apart: str) -> str:
+        letters = re.sub("[ .*_-]", "", apart)
+        return self.separator.words(letters) if letters.isalpha() or DISGUISED.search(letters) else letters
+
+    def words(self, text: str) -> list[str]:
         """The text's words, with letters kept apart put together."""
-        return APART.sub(lambda found: re.sub("[ .*_-]", "", found[0]), text).split()
+        return APART.sub(lambda found: self.together[found[0]], text).split()
 
     def restore(self, text: str) -> str:
         """The text in lower case with disguised words restored."""
@@ -181,20 +280,22 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, most: int = MOST_LAB
     """A model from the labels ``toxic`` of at most ``most`` documents outside the fold kept back.
 
     Half of them teach the word beginnings, the others how much these tell.
-    The character model counts all documents.
+    The character model and the known words count all documents.
     """
-    likelihood = character_model(documents)
+    likelihood, shares = character_model(documents), word_shares(documents)
     sample = labelled_texts(documents, labels, "toxic", most)
     half = len(sample) // 2
-    reader = Reader(ToxicityModel(likelihood))
+    reader = Reader(ToxicityModel(likelihood, shares))
     read = [(set(reader.restore(text).split()), label) for text, label in sample[:half]]
     if len({label for _, label in read}) < 2 or len({label for _, label in sample[half:]}) < 2:
-        return ToxicityModel(likelihood, constant=30.0 if sample and all(label for _, label in sample) else -30.0)
+        return ToxicityModel(likelihood, shares, constant=30.0 if sample and all(label for _, label in sample) else -30.0)
     beginnings = _learned_beginnings(read)
-    reader = Reader(ToxicityModel(likelihood, beginnings))
+    # learned words are known ones, however rare
+    shares = dict.fromkeys((start[:-1] for start in beginnings if start.endswith(" ")), min(shares.values(), default=0.0)) | shares
+    reader = Reader(ToxicityModel(likelihood, shares, beginnings))
     weights = _logistic(np.array([reader.features(text) for text, _ in sample[half:]]),
                         np.array([label for _, label in sample[half:]]))
-    return ToxicityModel(likelihood, beginnings, tuple(weights[:-1].tolist()), float(weights[-1]))
+    return ToxicityModel(likelihood, shares, beginnings, tuple(weights[:-1].tolist()), float(weights[-1]))
 
 
 @lru_cache(maxsize=2)

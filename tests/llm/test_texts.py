@@ -19,7 +19,7 @@ from riskwatch.llm.spans import WINDOW, drop_repeated_spans
 from riskwatch.llm.surrogates import replace_personal_data
 from riskwatch.llm.tiling import drop_leaking, leaks
 from riskwatch.llm.token_archive import TokenFile, read_archive, train_dictionary, write_archive
-from riskwatch.llm.toxicity import THRESHOLD, drop_toxic, toxicity, train_toxicity
+from riskwatch.llm.toxicity import THRESHOLD, Reader, drop_toxic, toxicity, train_toxicity
 
 KIND = "doc_id long, text string, row string"  # row: a column of a name that operators might use themselves
 ODD = ["", None, " ", "a  b", "é" * 80, "🎉 x\n\n y\x00", "▁a ▁", "same words again " * 60, "x" * 30_000]
@@ -167,6 +167,23 @@ def test_classifiers_on_documents_kept_back(spark):
     assert all(0 <= row[0] <= 1 for row in odd.select(quality("text", good)).collect())
 
 
+@pytest.fixture(scope="module")
+def insults(spark):
+    """A model of texts in which one insult, made up for the tests, marks the toxic ones."""
+    texts = [" ".join(["such a man", *words(30, i), *(["you idiot"] if i % 4 == 0 else ["you are here"])]) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    return train_toxicity(spark.createDataFrame(rows(texts), KIND), labels)
+
+
+def test_spaced_out_insults_after_short_words_are_found(insults):
+    # the disguised insults are made up for this test
+    reader = Reader(insults)
+    assert reader.restore("such a i d i o t man") == "such a idiot man"
+    assert reader.restore("y o u i d 1 o t") == reader.restore("y.o.u.i.d.i.o.t") == "you idiot"
+    assert reader.restore("1 2 3 4 5") == "12345"
+    assert min(map(reader.score, ("such a i d i o t man", "y o u i d i o t"))) >= THRESHOLD > reader.score("y o u a r e h e r e")
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], KIND)
     items = spark.createDataFrame([], "item_id long, text string")
