@@ -41,7 +41,6 @@ SIGNS = re.escape("".join(STANDS_FOR))
 APART = re.compile(rf"(?<!\w)(?:[^\W_][ .*_-]){{3,}}[^\W_](?!\w)")
 DISGUISED = re.compile(rf"[^\W\d_][{SIGNS}]+[^\W\d_]|^[{SIGNS}]+[^\W\d_]{{2}}|[^\W\d_]{{2}}[013457@]+$|([^\W\d_])\1\1")
 EDGES = re.compile(r"^[^\w@$]+|[^\w@$]+$|(?<=\w)[@$]+$")
-LONGEST = 40
 #: Characters of the model: none, a to z, and the accented letters of Western European languages.
 CODES = 64
 CODE = bytes(0 if not chr(i).islower() else i - 96 if i < 123 else 27 + i % 32 for i in range(256))
@@ -126,7 +125,7 @@ def restore_word(word: str, likelihood: np.ndarray) -> str:
     """The likeliest reading of a disguised word."""
     table = memoryview(likelihood)
     paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
-    for choices in _choices(word[:LONGEST]):
+    for choices in _choices(word):
         reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for choice in choices:
             codes = [*map(_code, choice)]

@@ -184,6 +184,13 @@ def test_spaced_out_insults_after_short_words_are_found(insults):
     assert min(map(reader.score, ("such a i d i o t man", "y o u i d i o t"))) >= THRESHOLD > reader.score("y o u a r e h e r e")
 
 
+def test_insults_stretched_at_length_are_found(insults):
+    # the stretched insults are made up for this test
+    reader = Reader(insults)
+    for text in ("i" + "d" * 45 + "iot", "i" * 5_000 + "diot", " ".join("i" + "d" * 45 + "iot")):
+        assert reader.restore(text) == "idiot" and reader.score(text) >= THRESHOLD
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], KIND)
     items = spark.createDataFrame([], "item_id long, text string")
