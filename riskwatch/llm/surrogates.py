@@ -1,7 +1,8 @@
 """Replace personal data by surrogates that read like the real thing.
 
 Found are e-mail and IPv4 addresses, phone, card, account and social security
-numbers, passwords and keys, and names after a form of address. Each value
+numbers, passwords and keys, and names after a form of address, whose words
+are then replaced wherever the same text has them. Each value
 gets one surrogate in the whole corpus, drawn from a secret key, so that
 mentions of one person or account still belong together. Surrogates keep the
 format (signs, digits, letter case, country code) and, for names, the gender
@@ -17,6 +18,8 @@ moved, and those with equal values share one lookup.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +37,13 @@ SCRIPTS = {
     "Greek": ("βα γα δα δε ζα κα κι κο λα λε λι μα με μι να νε νι πα πε ρα ρι ρο σα σε στα τα τε τι φα φι",
               {"m": "νος ρης λης κος ς των", "f": "νη ρα λια να σα νθη", "s": "κης δης πουλος ρας νος της"})}
 
-NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+#: One word of a name, also O'Brien, McDonald, Smith-Jones and SMITH; before it, initials and particles may stand.
+WORD = r"(?<![\p{L}\p{N}])(?:\p{L}['’])?\p{Lu}\p{L}++(?:['’-]\p{Lu}\p{L}*+)*+"
+NAME = (r"(?:(?:\p{Lu}\.[ -]?|\p{Lu} |(?:von|vom|van|der|den|dem|de|del|della|di|da|do|dos|das|du|des|la|las|los|le|zu|zum|zur|ten|ter|bin|ibn|al|el|af|av|y) ))*+"
+        + WORD)
+#: Cuts a text into words as in names and what stands between them.
+PIECES = rf"{WORD}|(?s:.)(?:(?!\p{{L}}['’]\p{{Lu}})[^\p{{Lu}}])*+"
+CAPITAL_LETTERS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ")
 NUMBERS = [
     r"\d{1,3}+\.\d{1,3}+\.\d{1,3}+\.\d{1,3}+(?!\.?\d)",
     r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}+(?!\d)",
@@ -56,12 +65,19 @@ MOST_DRAWS = 100
 
 def _names(found: str) -> Column:
     """The words of a name with their role (given name by gender, or surname), or null for other values."""
-    words = F.slice(F.split(found, " "), 2, 9)
+    words = F.regexp_extract_all(F.regexp_replace(found, r"^\p{L}[\p{L}-]*\.? ", ""), F.lit(WORD), 0)
     role = F.lit(None)
     for gender, forms in ADDRESSES.items():
-        role = F.when(F.col(found).rlike(rf"^(?:{'|'.join(forms)})\.? \p{{Lu}}"), gender).otherwise(role)
+        role = F.when(F.col(found).rlike(rf"^(?:{'|'.join(forms)})\.? \p{{L}}"), gender).otherwise(role)
     return F.when(role.isNotNull(), F.transform(words, lambda word, i: F.struct(
-        word.alias("value"), F.when(i == F.size(words) - 1, "s").otherwise(role).alias("role"))))
+        F.initcap(word).alias("value"), F.when(i == F.size(words) - 1, "s").otherwise(role).alias("role"))))
+
+
+def _other_initial(letter: Column, key: str) -> Column:
+    """Another capital letter of the same alphabet, the same one for each letter in the whole corpus."""
+    drawn = int(sha256(key.encode()).hexdigest(), 16)
+    moved = (letters[(n := drawn % (len(letters) - 1) + 1):] + letters[:n] for letters in CAPITAL_LETTERS)
+    return F.translate(letter, "".join(CAPITAL_LETTERS), "".join(moved))
 
 
 def _number(digest: Column, i: Column | int, below: int | Column) -> Column:
@@ -145,11 +161,21 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     lookup = each.select("values", "value").join(drawn, "value").groupBy("values").agg(
         F.map_from_entries(F.collect_set(F.struct("value", "surrogate"))).alias("surrogates"))
 
+    def named(piece: Column) -> Column:
+        new = F.col("surrogates")[F.initcap(piece)]
+        return F.coalesce(F.when(piece == F.upper(piece), F.upper(new)).otherwise(new), piece)
+
+    def bare(text: Column) -> Column:
+        return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(PIECES), 0), named), "")
+
     def surrogate(value: Column) -> Column:
-        words = F.transform(F.split(value, " "), lambda word: F.coalesce(F.col("surrogates")[word], word))
-        return F.coalesce(F.col("surrogates")[value], F.array_join(words, " "))
+        def part(piece: Column, i: Column) -> Column:
+            initial = (i > 0) & piece.rlike(r"^\p{Lu}(?![\p{L}'’])")
+            return F.when(initial, F.concat(_other_initial(F.substring(piece, 1, 1), key), F.substring(piece, 2, 99))).when(i > 0, named(piece)).otherwise(piece)
+
+        return F.coalesce(F.col("surrogates")[value], F.array_join(F.transform(F.regexp_extract_all(value, F.lit(PIECES), 0), part), ""))
 
-    between = F.split("row.text", FOUND, -1)
+    between = F.transform(F.split("row.text", FOUND, -1), bare)
     text = F.array_join(F.zip_with(between, F.transform("found", surrogate), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = private.join(lookup, "values").select(
         *(text.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in documents.columns))

@@ -152,6 +152,23 @@ def test_surrogates_keep_format_and_identity(spark):
     assert new[0].split()[-1] == new[2].split()[0] and new[0].split(",")[0].split()[2] == new[1].split(";")[0].split()[2]
 
 
+def test_names_of_all_forms_are_replaced_at_each_mention(spark):
+    # all persons are made up for this test
+    texts = ["Mr John Smith came. Later Smith's dog and SMITH left.\nSmith", "Mr McDonald, Herr von Braun, Mr O'Brien; O'Brien", "Mr J. Smith met Mr SMITH",
+             "M. Dupont saw it", "Smith alone"]
+    found = replace_personal_data(spark.createDataFrame(rows(texts), KIND), "key")
+    new = {row.doc_id: row.text for row in found.collect()}
+    assert new[4] == texts[4]
+    for name in ("John", "smith", "donald", "braun", "brien", "j. ", "dupont"):
+        assert not any(name.lower() in new[i].lower() for i in range(4)), (name, new)
+    other = new[0].split()[-1]
+    given = new[0].split()[1]
+    assert new[0] == f"Mr {given} {other} came. Later {other}'s dog and {other.upper()} left.\n{other}"
+    assert new[2].split()[2:] == [other, "met", "Mr", other.upper()]
+    assert new[1].split()[2:4] == ["Herr", "von"] and new[1].split()[-1] == new[1].split()[-2].strip(";")
+    assert new[3].startswith("M. ") and new[3].endswith(" saw it")
+
+
 def test_classifiers_on_documents_kept_back(spark):
     # insults and junk are made up for this test, some of them disguised
     texts = [" ".join([*words(30, i), *(["you", "moron", "m0r0n"] if i % 4 == 0 else [])]) for i in range(400)]
