@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import pickle
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -60,16 +61,40 @@ def _mean(words: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return total / max(1, len(words))
 
 
-def context_vectors(texts: list[np.ndarray], seed: int = 1) -> np.ndarray:
-    """A vector of length one for each word, from the random vectors of the words beside it."""
-    random = np.random.default_rng(seed)
-    index = random.choice([-1, 0, 1], (VOCABULARY, SIZE), p=[0.1, 0.8, 0.1]).astype("f4")
-    found = index * 0.5  # a word that the sample lacks keeps its own
-    for words in texts:
-        for step in (1, 2):
-            np.add.at(found, words[step:], index[words[:-step]])
-            np.add.at(found, words[:-step], index[words[step:]])
-    return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-6)
+def random_vectors(seed: int = 1) -> np.ndarray:
+    """A sparse random vector for each word, and a last one of zeros for where a text ends."""
+    drawn = np.random.default_rng(seed).choice([-1, 0, 1], (VOCABULARY, SIZE), p=[0.1, 0.8, 0.1])
+    return np.vstack([drawn, np.zeros((1, SIZE))]).astype("i1")
+
+
+def _add_contexts(found: np.ndarray, words: np.ndarray, index: np.ndarray) -> None:
+    """Add the random vectors of the two words on either side to each word's row of ``found``."""
+    padded = np.pad(words, 2, constant_values=VOCABULARY)
+    for at in range(0, len(words), AT_ONCE):
+        here = words[at:at + AT_ONCE]
+        beside = sum(index[padded[at + step:at + step + len(here)]] for step in (0, 1, 3, 4))
+        order = np.argsort(here, kind="stable")
+        starts = np.flatnonzero(np.diff(here[order], prepend=-1))
+        found[here[order[starts]]] += np.add.reduceat(beside[order], starts, axis=0, dtype="i8")
+
+
+def context_vectors(documents: DataFrame, seed: int = 1) -> np.ndarray:
+    """A vector of length one for each word, from the random vectors of the words beside it in all ``documents``."""
+    names = [f"v{i}" for i in range(SIZE)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, known, found = random_vectors(seed), Remembered(_word, MOST_WORDS), np.zeros((VOCABULARY, SIZE), "i8")
+        for batch in batches:
+            for text in strings(batch["text"]):
+                _add_contexts(found, _words(text, known), index)
+        seen = np.flatnonzero(found.any(axis=1))
+        yield pa.RecordBatch.from_pydict({"word": seen, **{name: found[seen, i] for i, name in enumerate(names)}})
+
+    counted = documents.select("text").mapInArrow(count, ", ".join(f"{name} long" for name in ["word", *names]))
+    found = random_vectors(seed)[:-1] * 0.5  # a word without others beside it keeps its own
+    for word, *total in counted.groupBy("word").agg(*(F.sum(name) for name in names)).collect():
+        found[word] += total
+    return (found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-6)).astype("f4")
 
 
 @dataclass(frozen=True, eq=False)
@@ -126,12 +151,12 @@ def fit_temperature(out: np.ndarray, y: np.ndarray) -> float:
 def train_quality(documents: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> QualityModel:
     """A model from the labels ``quality`` of at most ``most`` documents outside the fold kept back.
 
-    A fifth of them set the temperature only.
+    A fifth of them set the temperature only. The context vectors count all documents.
     """
     known = Remembered(_word, MOST_WORDS)
     sample = labelled_texts(documents, labels, "quality", most)
     texts, y = [_words(text, known) for text, _ in sample], np.array([label for _, label in sample], float)
-    vectors = context_vectors(texts)
+    vectors = context_vectors(documents)
     if len(set(y.tolist())) < 2:
         return QualityModel(vectors, (np.zeros((SIZE, 1)), np.zeros(1), np.zeros(1), np.array(30.0 if y.sum() else -30.0)))
     x, rest = np.array([_mean(words, vectors) for words in texts]), np.arange(len(y)) % 5 == 4

@@ -13,7 +13,7 @@ from riskwatch.llm.components import components
 from riskwatch.llm.labelled import held_out
 from riskwatch.llm.paragraph_sketch import differences, digests, likeness
 from riskwatch.llm.piece_encoding import decode_pieces, encode_pieces
-from riskwatch.llm.quality import quality, train_quality
+from riskwatch.llm.quality import _word, quality, random_vectors, train_quality
 from riskwatch.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links, simhash, trie_links
 from riskwatch.llm.spans import WINDOW, drop_repeated_spans
 from riskwatch.llm.surrogates import replace_personal_data
@@ -208,6 +208,15 @@ def test_insults_stretched_at_length_are_found(insults):
         assert reader.restore(text) == "idiot" and reader.score(text) >= THRESHOLD
 
 
+def test_word_vectors_count_unlabelled_documents(spark):
+    table = spark.createDataFrame(rows(["some labelled text", "alpha beta gamma delta", None]), KIND)
+    labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
+    index = random_vectors().astype(float)
+    alpha, beta, gamma = (index[_word(word)] for word in ("alpha", "beta", "gamma"))
+    want = alpha * 0.5 + beta + gamma
+    assert np.allclose(train_quality(table, labels).vectors[_word("alpha")], want / np.linalg.norm(want), atol=1e-6)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], KIND)
     items = spark.createDataFrame([], "item_id long, text string")
