@@ -8,6 +8,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskwatch.llm.class_model import class_model_scores
 from riskwatch.llm.labelled import held_out
 from riskwatch.llm.piece_encoding import decode_pieces, encode_pieces
 from riskwatch.llm.quality import quality, train_quality
@@ -93,3 +94,10 @@ def text_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's text with surrogates for personal data."""
     return replace_personal_data(_documents(spark, tables_dir).select("doc_id", "text"), surrogate_key())
+
+
+def class_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log10 chance under a class-based bigram model of six sevenths of the documents."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = class_model_scores(_documents(spark, tables_dir), ~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
