@@ -10,7 +10,8 @@
 
 Both window families come from one pass of
 :func:`riskwatch.operators.windows.prefix_totals_at_probes` keyed by
-(kind, id), so a hot card or terminal never lands in a single task.
+(kind, id), which deals out equal numbers of rows, so a hot card or terminal
+never lands in a single task.
 Amounts are summed as whole cents (exact integers) and divided once.
 """
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from riskwatch import columns as C
 from riskwatch.functions.time import MICROS_PER_DAY, micros, utc_hour, utc_weekday
-from riskwatch.operators.windows import DEFAULT_SLICE_MICROS, prefix_totals_at_probes
+from riskwatch.operators.windows import prefix_totals_at_probes
 
 CUSTOMER_KIND = 0
 TERMINAL_KIND = 1
@@ -48,6 +49,11 @@ def _probe_offsets(tx: DataFrame, offsets: Sequence[int]):
     return F.when(F.col(TARGET), arr).otherwise(F.array().cast("array<bigint>"))
 
 
+def _key(column: str):
+    """A card or terminal as a key; rows without one share the smallest number."""
+    return F.coalesce(F.col(column).cast("long"), F.lit(-2**63).cast("long")).alias("key")
+
+
 def _history_points(tx: DataFrame, delay_days: int, windows: Sequence[int],
                     customers: bool, terminals: bool) -> DataFrame:
     """Rows keyed by (kind, key) with weights and the probe offsets they need."""
@@ -57,7 +63,7 @@ def _history_points(tx: DataFrame, delay_days: int, windows: Sequence[int],
     if customers:
         offsets = [0] + [n * MICROS_PER_DAY for n in windows]
         parts.append(tx.select(
-            C.TRANSACTION_ID, F.lit(CUSTOMER_KIND).alias("kind"), F.col(C.CUSTOMER_ID).alias("key"),
+            C.TRANSACTION_ID, F.lit(CUSTOMER_KIND).alias("kind"), _key(C.CUSTOMER_ID),
             t.alias("t"), F.lit(1).cast("long").alias("n"), cents.alias("v"),
             _probe_offsets(tx, offsets).alias("offsets")))
     if terminals:
@@ -65,7 +71,7 @@ def _history_points(tx: DataFrame, delay_days: int, windows: Sequence[int],
         offsets = [delay] + [delay + n * MICROS_PER_DAY for n in windows]
         has_terminal = F.col(C.TERMINAL_ID).isNotNull() & (F.col(C.TERMINAL_ID) != -1)
         parts.append(tx.where(has_terminal).select(
-            C.TRANSACTION_ID, F.lit(TERMINAL_KIND).alias("kind"), F.col(C.TERMINAL_ID).alias("key"),
+            C.TRANSACTION_ID, F.lit(TERMINAL_KIND).alias("kind"), _key(C.TERMINAL_ID),
             t.alias("t"), F.lit(1).cast("long").alias("n"), F.col(C.TX_FRAUD).cast("long").alias("v"),
             _probe_offsets(tx, offsets).alias("offsets")))
     out = parts[0]
@@ -76,15 +82,14 @@ def _history_points(tx: DataFrame, delay_days: int, windows: Sequence[int],
 
 def window_features(tx: DataFrame, delay_days: int = 7, windows: Sequence[int] = C.WINDOW_DAYS,
                     customers: bool = True, terminals: bool = True,
-                    slice_micros: int = DEFAULT_SLICE_MICROS) -> DataFrame:
+                    ranges: int | None = None) -> DataFrame:
     """Customer and terminal window features, one row per transaction.
 
     ``tx`` holds one row per TRANSACTION_ID with a non-null TX_DATETIME,
     TX_AMOUNT with -1 already read as 0, CUSTOMER_ID, TERMINAL_ID and TX_FRAUD.
     """
     points = _history_points(tx, delay_days, windows, customers, terminals)
-    totals = prefix_totals_at_probes(points, C.TRANSACTION_ID, ["kind", "key"], "t", ["n", "v"],
-                                     "offsets", slice_micros)
+    totals = prefix_totals_at_probes(points, C.TRANSACTION_ID, ["kind", "key"], "t", ["n", "v"], "offsets", ranges)
 
     def at(kind: int, probe: int, w: str):
         return F.max(F.when((F.col("kind") == kind) & (F.col("probe") == probe), F.col(w)))
@@ -147,7 +152,6 @@ def history_for(tx: DataFrame, targets: DataFrame, reach_days: int) -> DataFrame
 
 
 def transaction_features(unique_tx: DataFrame, delay_days: int = 7, last_night_hour: int = 6,
-                         slice_micros: int = DEFAULT_SLICE_MICROS,
                          targets: DataFrame | None = None) -> DataFrame:
     """All fifteen features in vector order, one row per transaction with a time.
 
@@ -160,7 +164,7 @@ def transaction_features(unique_tx: DataFrame, delay_days: int = 7, last_night_h
     if targets is not None:
         tx = history_for(tx, targets, delay_days + max(C.WINDOW_DAYS))
         own_rows = tx.where(F.col(TARGET))
-    windows = window_features(tx, delay_days=delay_days, slice_micros=slice_micros)
+    windows = window_features(tx, delay_days=delay_days)
     own = calendar_flags(own_rows, last_night_hour).select(C.TRANSACTION_ID, C.TX_AMOUNT,
                                                            "TX_DURING_WEEKEND", "TX_DURING_NIGHT")
     return own.join(windows, C.TRANSACTION_ID, "inner").select(C.TRANSACTION_ID, *C.FEATURES)

@@ -28,12 +28,13 @@ def with_object(rows: DataFrame, text: Column, schema: T.StructType) -> DataFram
 
     It is null where the text is no JSON, another kind of value, or has
     anything after the object. A reader stops at the end of the first value,
-    so the text is read inside a list that has to end where the text does.
-    A field of another type than the schema's is null and spoils no other.
+    so the text is read inside a list that has to end where the text does,
+    in an object that has no keys besides those put around it. A field of another type than the schema's is null and spoils no other.
     """
     around = T.StructType([T.StructField("all", T.ArrayType(schema)), T.StructField("end", T.BooleanType())])
-    whole = F.from_json(F.concat(F.lit('{"all":['), text, F.lit('],"end":true}')), around, {"mode": "PERMISSIVE"})
-    sole = F.col("_whole.end") & (F.size("_whole.all") == 1)
+    wrapped = F.concat(F.lit('{"all":['), text, F.lit('],"end":true}'))
+    whole = F.from_json(wrapped, around, {"mode": "PERMISSIVE"})
+    sole = F.col("_whole.end") & (F.size("_whole.all") == 1) & (F.json_object_keys(wrapped) == F.array(F.lit("all"), F.lit("end")))
     return (rows.withColumn("_whole", whole)
             .withColumn("j", F.when(sole, F.get("_whole.all", F.lit(0)))).drop("_whole"))
 

@@ -1,33 +1,37 @@
-"""Trailing-window totals that stay balanced under key skew.
+"""Trailing-window totals whose tasks hold equal shares of the rows, however skewed the keys are.
 
 A window ``Window.partitionBy(key).orderBy(t).rangeBetween(...)`` sorts every
 row of a key in one task. One terminal or card can carry a large share of
 all rows, so that plan does not scale. Here a trailing total over
 ``(t - a, t - b]`` is written as the difference of two *prefix totals*
 ``P(t - b) - P(t - a)``, where ``P(x)`` sums the weights of the key's rows
-with time ``<= x``. Prefix totals are computed in two levels:
-
-1. Each key's time line is cut into fixed slices. Within a (key, slice)
-   group a running window gives the total up to each instant; a group holds
-   at most one slice of one key, whatever the key's size.
-2. Slice totals are summed over earlier slices of the same key in a small
-   table of one row per non-empty (key, slice) and joined back.
-
-A prefix total at a time that is not a row's own (``t - n days``) is read at a
-*probe*: a zero-weight row at that instant, which the running window counts
-like any other row. Ties are included, as a range frame includes its peers.
-The result is exact for any slice length; the slice only bounds task size.
-Integer weights give exact sums.
+with time ``<= x``. A prefix total at a time that is not a row's own is read at
+a *probe*: a row without weight at that instant.
+
+All rows and probes are dealt out in ranges of (key, time, id) that hold about
+equally many of them, so a hot key is cut wherever its rows are dense, even
+within one instant. Each task adds up its range in order. A range's last key
+may go on in the next one, so each task also reports what that key came to;
+these reports, one row for each task, are added up and joined back.
+
+At the same instant rows come before probes, as a range frame includes its
+peers. The result is exact for any cut. Integer weights give exact sums.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from riskwatch.session import read_back, run_dir
 
-DEFAULT_SLICE_MICROS = 3_600 * 1_000_000  # one hour
+CLOSING = -1  # the probe number of a task's report
 
 
 def prefix_totals_at_probes(
@@ -37,49 +41,79 @@ def prefix_totals_at_probes(
     time_col: str,
     weight_cols: Sequence[str],
     offsets_col: str,
-    slice_micros: int = DEFAULT_SLICE_MICROS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Prefix totals of each row's key at ``t - offset`` for each of its offsets.
 
     ``rows`` holds one row per (id, key) with ``time_col`` in epoch
-    microseconds, integer weight columns and an array column of offsets in
-    microseconds. The result has one row per (id, key, probe position):
-    ``id_col``, the key columns, ``probe`` (position in the offsets array) and
-    one ``<weight>`` column per weight holding the prefix total at
+    microseconds, whole-number keys that are not null, integer weight columns
+    and an array column of offsets in microseconds. The result has one row per
+    (id, key, probe position): ``id_col``, the key columns, ``probe`` (position
+    in the offsets array) and one column per weight holding the prefix total at
     ``t - offset`` (rows of the key with time ``<= t - offset``).
+
+    The totals within ranges are written to the shared folder before they are
+    joined. ``ranges`` is their number, by default that of shuffle partitions.
     """
-    keys = list(key_cols)
-    weights = list(weight_cols)
-    zero_weights = [F.lit(0).cast("long").alias(w) for w in weights]
-    real = F.struct(F.lit(-1).alias("probe"), F.col(time_col).alias("_t"),
-                    *[F.coalesce(F.col(w).cast("long"), F.lit(0).cast("long")).alias(w) for w in weights])
-    probes = F.transform(
-        F.col(offsets_col),
-        lambda off, i: F.struct(i.alias("probe"), (F.col(time_col) - off).alias("_t"), *zero_weights),
-    )
-    points = (rows
-              .select(id_col, *keys, F.explode(F.concat(F.array(real), probes)).alias("_p"))
-              .select(id_col, *keys, "_p.*")
-              .withColumn("_slice", F.floor(F.col("_t") / F.lit(slice_micros)).cast("long")))
-
-    group = keys + ["_slice"]
-    # Slice totals come from a hash aggregate of the points (probes weigh 0,
-    # so every probe's slice has a row); the running window is then computed
-    # once and only its probe rows are joined.
-    slices = points.groupBy(*group).agg(*[F.sum(w).alias(f"_slice_{w}") for w in weights])
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select(
-        *group,
-        *[F.coalesce(F.sum(f"_slice_{w}").over(earlier), F.lit(0).cast("long")).alias(f"_before_{w}")
-          for w in weights],
-    )
-
-    running = Window.partitionBy(*group).orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    points = points.select("*", *[F.sum(w).over(running).alias(f"_run_{w}") for w in weights])
-
-    probed = points.where(F.col("probe") >= 0).join(slices, on=group, how="inner")
-    return probed.select(
-        id_col, *keys, "probe",
-        *[(F.col(f"_before_{w}") + F.col(f"_run_{w}")).alias(w) for w in weights],
-    )
+    spark, keys, weights = rows.sparkSession, list(key_cols), list(weight_cols)
+    zero = F.lit(0).cast("long")
+    real = F.struct(F.lit(CLOSING).alias("probe"), F.col(time_col).alias("_t"),
+                    *[F.coalesce(F.col(w).cast("long"), zero).alias(w) for w in weights])
+    probes = F.transform(offsets_col, lambda off, i: F.struct(
+        i.alias("probe"), (F.col(time_col) - off).alias("_t"), *[zero.alias(w) for w in weights]))
+    points = (rows.select(id_col, *keys, F.explode(F.concat(F.array(real), probes)).alias("_p"))
+              .select(id_col, *keys, "_p.*").withColumn("_probes", F.col("probe") != CLOSING))
+    order = [*keys, "_t", "_probes", id_col]
+    points = points.repartitionByRange(ranges, *order) if ranges else points.repartitionByRange(*order)
+    points = points.sortWithinPartitions(*keys, "_t", "_probes").select(id_col, *keys, "probe", *weights)
+
+    schema = T.StructType([*points.schema.fields, T.StructField("part", T.IntegerType())])
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])
+    totals = points.mapInArrow(_running_totals(id_col, keys, weights), schema)
+    path = run_dir(spark, "prefix_totals")
+    totals.write.parquet(path)  # a range's number must mean the same range in both uses below
+    totals = read_back(spark, path, totals)
+
+    in_order = Window.orderBy("part")
+    before = totals.where(F.col("probe") == CLOSING).select(
+        *keys, F.lead("part").over(in_order).alias("part"),
+        *[F.sum(w).over(Window.partitionBy(*keys).orderBy("part")).alias(f"_before_{w}") for w in weights])
+    # one row for each task that wrote totals
+    probed = totals.where(F.col("probe") != CLOSING).join(F.broadcast(before), [*keys, "part"], "left")
+    return probed.select(id_col, *keys, "probe", *[(F.col(w) + F.coalesce(f"_before_{w}", zero)).alias(w) for w in weights])
+
+
+def _running_totals(id_col: str, keys: list[str], weights: list[str]):
+    """Replace each probe's weights by its key's totals so far in this task; close with the last key's totals."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, last, held, kind = TaskContext.get().partitionId(), None, [0] * len(weights), None
+        for batch in batches:
+            if not len(batch):
+                continue
+            kind = batch.schema
+            columns = [batch[key].to_numpy() for key in keys]
+            changed = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+            starts = np.r_[0, np.flatnonzero(changed) + 1]
+            lengths = np.diff(np.r_[starts, len(batch)])
+            goes_on = last == [column[0] for column in columns]
+            done = {}
+            for i, name in enumerate(weights):
+                values = batch[name].to_numpy()
+                total = np.cumsum(values)
+                offset = total[starts] - values[starts]  # what earlier keys of the batch came to
+                if goes_on:
+                    offset[0] -= held[i]
+                done[name] = total - np.repeat(offset, lengths)
+                held[i] = int(done[name][-1])
+            last = [column[-1] for column in columns]
+            found = pa.RecordBatch.from_arrays(
+                [pa.array(done[name]) if name in done else batch[name] for name in kind.names]
+                + [pa.array(np.full(len(batch), part, "i4"))], [*kind.names, "part"])
+            yield found.filter(pa.array(batch["probe"].to_numpy() != CLOSING))
+        if last is not None:
+            row = {**dict(zip(keys, last, strict=True)), **dict(zip(weights, held, strict=True)), id_col: None, "probe": CLOSING}
+            yield pa.RecordBatch.from_arrays([pa.array([row[field.name]], field.type) for field in kind]
+                                             + [pa.array([part], pa.int32())], [*kind.names, "part"])
 
+    return add

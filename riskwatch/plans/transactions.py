@@ -12,8 +12,7 @@ from riskwatch.functions.missing import replace_missing
 from riskwatch.functions.time import MICROS_PER_DAY
 from riskwatch.operators import features as feat
 from riskwatch.operators.transactions import quarantine, unique_transactions, unique_where
-from riskwatch.operators.windows import DEFAULT_SLICE_MICROS
-from riskwatch.session import read_back, run_dir
+from riskwatch.session import run_dir
 from riskwatch.sources import transactions as src
 from riskwatch.sources.layout import clustered_by_date
 
@@ -51,19 +50,15 @@ def load_transaction_history(spark: SparkSession, tables_dir: str,
 
     The table at ``history_path`` is partitioned by ``file_date``; a rerun
     replaces the range's dates, also those that have no rows any more, and
-    leaves the other dates as they were. A transaction that one of those
-    holds already is not stored again.
+    leaves the other dates as they were.
     """
     return _store_history(src.scan_daily_range(spark, tables_dir, first, last), first, last, history_path)
 
 
 def _store_history(delivered: DataFrame, first, last, history_path: str | None) -> DataFrame:
-    spark = delivered.sparkSession
-    path = history_path or run_dir(spark, "history")
-    rows = src.clean_history(delivered)
-    src.write_history(rows, path, first, last)
-    written = read_back(spark, path, rows, [C.FILE_DATE])
-    return src.in_file_range(written, first, last).select(*C.TRANSACTION_COLUMNS)
+    path = history_path or run_dir(delivered.sparkSession, "history")
+    src.write_history(delivered, path, first, last)
+    return src.read_history(delivered.sparkSession, path, first, last)
 
 
 def load_daily_text_files(spark: SparkSession, folder: str, first: dt.date | str = "2025-04-01",
@@ -107,24 +102,20 @@ def _feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.feature_input(rows)
 
 
-def customer_windows(spark: SparkSession, tables_dir: str,
-                     slice_micros: int = DEFAULT_SLICE_MICROS) -> DataFrame:
+def customer_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and mean amount of each customer's last 1, 7 and 30 days."""
-    return feat.window_features(_feature_rows(spark, tables_dir), terminals=False,
-                                slice_micros=slice_micros)
+    return feat.window_features(_feature_rows(spark, tables_dir), terminals=False)
 
 
-def terminal_risk(spark: SparkSession, tables_dir: str, delay_days: int = 7,
-                  slice_micros: int = DEFAULT_SLICE_MICROS) -> DataFrame:
+def terminal_risk(spark: SparkSession, tables_dir: str, delay_days: int = 7) -> DataFrame:
     """Count and fraud rate of each terminal over 1, 7 and 30 days before a delay."""
-    return feat.window_features(_feature_rows(spark, tables_dir), delay_days=delay_days,
-                                customers=False, slice_micros=slice_micros)
+    return feat.window_features(_feature_rows(spark, tables_dir), delay_days=delay_days, customers=False)
 
 
 def compute_features(spark: SparkSession, tables_dir: str, delay_days: int = 7,
-                     last_night_hour: int = 6, slice_micros: int = DEFAULT_SLICE_MICROS,
+                     last_night_hour: int = 6,
                      targets: DataFrame | None = None) -> DataFrame:
-    """The fifteen features of every transaction with a known time (lazy).
+    """The fifteen features of every transaction with a known time.
 
     With ``targets``, only those transactions (by TRANSACTION_ID) are
     featurized. Their ids bound their times, and the times the part of the
@@ -142,12 +133,11 @@ def compute_features(spark: SparkSession, tables_dir: str, delay_days: int = 7,
         begin, end = (F.timestamp_micros(F.lit(at).cast("long")) for at in
                       (None if first is None else first - reach, last))
         rows = unique_where(raw, F.col(C.TX_DATETIME).between(begin, end), cols)
-    return feat.transaction_features(rows, delay_days, last_night_hour, slice_micros, targets)
+    return feat.transaction_features(rows, delay_days, last_night_hour, targets)
 
 
 def transaction_features(spark: SparkSession, tables_dir: str, out_path: str | None = None,
                          delay_days: int = 7, last_night_hour: int = 6,
-                         slice_micros: int = DEFAULT_SLICE_MICROS,
                          targets: DataFrame | None = None) -> DataFrame:
     """Write the feature table keyed by TRANSACTION_ID and return it.
 
@@ -156,7 +146,7 @@ def transaction_features(spark: SparkSession, tables_dir: str, out_path: str | N
     ``targets`` limits the table to those transactions.
     """
     path = out_path or run_dir(spark, "features")
-    (compute_features(spark, tables_dir, delay_days, last_night_hour, slice_micros, targets)
+    (compute_features(spark, tables_dir, delay_days, last_night_hour, targets)
      .write.mode("overwrite").parquet(path))
     return spark.read.parquet(path)
 

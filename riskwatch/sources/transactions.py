@@ -124,22 +124,30 @@ def earliest_delivery(df: DataFrame) -> DataFrame:
             .select(C.TRANSACTION_ID, *[F.col(f"_row.{c}").alias(c) for c in others], "deliveries"))
 
 
-def clean_history(rows: DataFrame) -> DataFrame:
-    """One row per transaction, from its earliest file, with every numeric -1 made 0; nulls stay."""
-    return replace_missing(earliest_delivery(rows).select(*C.TRANSACTION_COLUMNS))
+def write_history(delivered: DataFrame, path: str, first: dt.date | str, last: dt.date | str) -> None:
+    """Write a range's files into the history table, in place of what it held of these dates.
 
-
-def write_history(df: DataFrame, path: str, first: dt.date | str, last: dt.date | str) -> None:
-    """Write a range's history, partitioned by ``file_date``, in place of what the table held of these dates."""
-    spark, emptied = df.sparkSession, []
+    Each date keeps its own rows, one for each transaction, with every numeric
+    -1 made 0; nulls stay. A transaction of several files is stored under each
+    of their dates, so that any of them can be loaded again on its own, in any
+    order; :func:`read_history` takes it from the earliest.
+    """
+    spark = delivered.sparkSession
+    rows = replace_missing(delivered.select(*C.TRANSACTION_COLUMNS).dropDuplicates([C.FILE_DATE, C.TRANSACTION_ID]))
+    emptied = []
     if path_exists(spark, path):
-        stored = read_back(spark, path, df, [C.FILE_DATE])
-        emptied = [row[0] for row in in_file_range(stored, first, last).select(C.FILE_DATE).distinct()
-                   .join(df.select(C.FILE_DATE), C.FILE_DATE, "left_anti").collect()]
-        elsewhere = stored.where(~F.col(C.FILE_DATE).between(F.lit(as_date(first)), F.lit(as_date(last))))
-        df = df.join(elsewhere.select(C.TRANSACTION_ID), C.TRANSACTION_ID, "left_anti")
-    (clustered_by_date(df, C.FILE_DATE, C.TRANSACTION_ID)
+        stored = in_file_range(read_back(spark, path, rows, [C.FILE_DATE]), first, last)
+        emptied = [row[0] for row in stored.select(C.FILE_DATE).distinct()
+                   .join(delivered.select(C.FILE_DATE), C.FILE_DATE, "left_anti").collect()]
+    (clustered_by_date(rows, C.FILE_DATE, C.TRANSACTION_ID)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(C.FILE_DATE).parquet(path))
     for day in emptied:  # at most one for each date of the range
-        df.where("false").drop(C.FILE_DATE).write.mode("overwrite").parquet(f"{path}/{C.FILE_DATE}={day:%Y-%m-%d}")
+        rows.where("false").drop(C.FILE_DATE).write.mode("overwrite").parquet(f"{path}/{C.FILE_DATE}={day:%Y-%m-%d}")
+
+
+def read_history(spark: SparkSession, path: str, first: dt.date | str, last: dt.date | str) -> DataFrame:
+    """One row for each transaction in the history of a range of dates, from the earliest of them."""
+    schema = T.StructType([*(f for f in TRANSACTION_SCHEMA.fields if f.name != C.FILE_DATE), TRANSACTION_SCHEMA[C.FILE_DATE]])
+    stored = in_file_range(spark.read.schema(schema).parquet(path), first, last)
+    return earliest_delivery(stored).select(*C.TRANSACTION_COLUMNS)

@@ -31,6 +31,9 @@ def _request(request_id="a", **changes):
     (_request() + " and more", "invalid_json"),
     (_request() + "}", "invalid_json"),
     (_request() + "," + _request(), "invalid_json"),
+    (_request() + '],"x":[1', "invalid_json"),
+    (_request() + '],"all":[' + _request(), "invalid_json"),
+    (_request() + '],"end":true,"x":[' + _request(), "invalid_json"),
     (_request()[:-9], "invalid_json"),
     ("[" + _request() + "]", "invalid_json"),
     ("", "invalid_json"),
@@ -48,6 +51,7 @@ def test_every_message_is_valid_or_rejected_with_its_reason(spark, text, reason)
 def test_verdicts(spark):
     texts = ['{"request_id":"a","fraud":"True"}', '{"request_id":"b","fraud":"true"}', '{"request_id":"c","fraud":true}',
              '{"request_id":"d","fraud":null}', '{"request_id":"e"}', '{"request_id":"f","fraud":"True"} x',
+             '{"request_id":"h","fraud":"True"}],"x":[1',
              '{"request_id":"g","fraud":"True","data":{"sent_request_at":1.7e9}}']
     got = {r.request_id: (r.verdict, r.sent_request_at) for r in msg.parse_responses(_topic(spark, *texts)).collect()}
     assert got == {"a": (1, None), "b": (0, None), "c": (0, None), "d": (None, None), "g": (1, 1_700_000_000)}

@@ -1,18 +1,19 @@
-"""Window features do not depend on the slice width that bounds task size.
+"""Window features do not depend on how the rows are cut into tasks.
 
-Prefix totals are cut into (key, time slice) groups only to keep hot keys
-spread over tasks; any width must give exactly the same features.
+Rows are dealt out in ranges of equal size, which may cut a hot card or
+terminal anywhere; any number of ranges must give the same features.
 """
 
 import datetime as dt
+import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from riskwatch.operators import features as feat
 
 T0 = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
-MINUTE = 60 * 1_000_000
 SCHEMA = ("TRANSACTION_ID long, TX_DATETIME timestamp, CUSTOMER_ID long, TERMINAL_ID long, "
           "TX_AMOUNT double, TX_FRAUD int")
 
@@ -25,11 +26,36 @@ row = st.tuples(st.integers(0, 3),                                  # customer (
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(history=st.lists(row, min_size=1, max_size=60),
-       width=st.sampled_from([1, 7, 60, 24 * 60, 40 * 24 * 60]))
-def test_any_slice_width_gives_the_same_features(spark, history, width):
+       ranges=st.sampled_from([2, 3, 7, 40]))
+def test_any_cut_gives_the_same_features(spark, history, ranges):
     rows = [(i, T0 + dt.timedelta(minutes=m), c, t, a, f) for i, (c, t, m, a, f) in enumerate(history)]
     df = spark.createDataFrame(rows, SCHEMA)
-    hourly = {r.TRANSACTION_ID: r for r in feat.window_features(df).collect()}
-    other = {r.TRANSACTION_ID: r for r in feat.window_features(df, slice_micros=width * MINUTE).collect()}
-    assert hourly == other
-    assert set(hourly) == set(range(len(rows)))
+    whole = {r.TRANSACTION_ID: r for r in feat.window_features(df, ranges=1).collect()}
+    other = {r.TRANSACTION_ID: r for r in feat.window_features(df, ranges=ranges).collect()}
+    assert whole == other
+    assert set(whole) == set(range(len(rows)))
+
+
+def test_a_hot_terminal_is_dealt_out_evenly(spark, monkeypatch):
+    """Nearly all rows are of one terminal, most of them within one minute."""
+    rows = [(i, T0 + dt.timedelta(days=i % 40 if i % 4 == 0 else 9, seconds=i % 60), i % 50, 1 if i % 20 else 2, 1.0, i % 2)
+            for i in range(6000)]
+    sizes = {}
+    parquet = DataFrameWriter.parquet
+
+    def write(writer, path, *args, **kwargs):
+        parquet(writer, path, *args, **kwargs)
+        if "prefix_totals" in path:
+            sizes.update({r.part: r["count"] for r in spark.read.parquet(path).groupBy("part").count().collect()})
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    found = feat.window_features(spark.createDataFrame(rows, SCHEMA), customers=False, ranges=12)
+    assert len(sizes) == 12
+    assert max(sizes.values()) < 2.5 * sum(sizes.values()) / len(sizes)
+    got = {r.TRANSACTION_ID: r for r in found.collect()}
+    week = dt.timedelta(days=7)
+    for i, at, _, terminal, _, _ in random.Random(1).sample(rows, 60):
+        for n in (1, 7, 30):
+            frauds = [row[5] for row in rows if row[3] == terminal and at - week - dt.timedelta(days=n) < row[1] <= at - week]
+            assert got[i][f"TERMINAL_ID_NB_TX_{n}DAY_WINDOW"] == len(frauds)
+            assert got[i][f"TERMINAL_ID_RISK_{n}DAY_WINDOW"] == (sum(frauds) / len(frauds) if frauds else 0)

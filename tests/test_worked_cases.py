@@ -67,11 +67,9 @@ def test_ordinal_within_matches_row_number_with_a_hot_group(spark):
     rows = [("hot", rnd.randrange(0, 5000), k) for k in range(3000)]
     rows += [(f"g{k % 5}", rnd.randrange(0, 5000), 10_000 + k) for k in range(300)]
     df = spark.createDataFrame(rows, "g string, t long, id long")
-    got = ordinal_within(df, ["g"], [F.col("t"), F.col("id")], F.floor(F.col("t") / 250).cast("long"),
-                         size_col="size")
-    want = df.withColumn("w", F.row_number().over(Window.partitionBy("g").orderBy("t", "id")) - 1) \
-        .withColumn("wsize", F.count(F.lit(1)).over(Window.partitionBy("g")))
-    bad = got.join(want, ["g", "t", "id"]).where((F.col("ordinal") != F.col("w")) | (F.col("size") != F.col("wsize")))
+    got = ordinal_within(df, ["g"], [F.col("t"), F.col("id")], F.floor(F.col("t") / 250).cast("long"))
+    want = df.withColumn("w", F.row_number().over(Window.partitionBy("g").orderBy("t", "id")) - 1)
+    bad = got.join(want, ["g", "t", "id"]).where(F.col("ordinal") != F.col("w"))
     assert got.count() == df.count()
     assert bad.count() == 0
 
@@ -255,9 +253,8 @@ def test_window_features_match_brute_force(spark):
     rows = [(a, b, c, d, e, int(f)) for a, b, c, d, e, f in rows]
     df = spark.createDataFrame(rows, "TRANSACTION_ID long, TX_DATETIME timestamp, CUSTOMER_ID long, "
                                      "TERMINAL_ID long, TX_AMOUNT double, TX_FRAUD int")
-    # A small slice width makes the hot customer span many slices.
-    got = {r.TRANSACTION_ID: r.asDict() for r in
-           feat.window_features(df, slice_micros=6 * 3600 * 1_000_000).collect()}
+    # The hot customer's rows span several ranges.
+    got = {r.TRANSACTION_ID: r.asDict() for r in feat.window_features(df, ranges=5).collect()}
     want = brute_force_windows(rows)
     assert set(got) == set(want)
     for tid, feats in want.items():
