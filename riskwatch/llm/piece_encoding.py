@@ -178,6 +178,18 @@ def encode_pieces(text: Column | str, model: bytes) -> Column:
     return encode.asNondeterministic()(text)  # else a plan may work it out once for each use
 
 
+def round_trip(text: Column | str, model: bytes) -> Column:
+    """The ``ids`` of a text column and the ``decoded`` text, both from one worker, which holds the model once."""
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def convert(texts: pa.Array) -> pa.Array:
+        ids, found = list_column(map(merge_model(model).encode, strings(texts)), "<i4"), piece_texts(model).decode
+        decoded = pa.array((found(row.tolist()) for row in list_rows(ids)), pa.binary())
+        return pa.StructArray.from_arrays([ids, decoded.cast(pa.string())], ["ids", "decoded"])
+
+    return convert.asNondeterministic()(text)
+
+
 def decode_pieces(ids: Column | str, model: bytes) -> Column:
     """The text of a column of ids; null and empty lists give an empty text."""
 

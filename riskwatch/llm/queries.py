@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskwatch.llm.class_model import class_model_scores
 from riskwatch.llm.labelled import held_out
-from riskwatch.llm.piece_encoding import decode_pieces, encode_pieces
+from riskwatch.llm.piece_encoding import round_trip
 from riskwatch.llm.quality import quality, train_quality
 from riskwatch.llm.simhash import near_duplicate_groups
 from riskwatch.llm.spans import drop_repeated_spans
@@ -38,9 +38,8 @@ def surrogate_key() -> str:
 
 def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SentencePiece ids and the text they decode to, as digests."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    ids = _documents(spark, tables_dir).select("doc_id", encode_pieces("text", model).alias("ids"))
-    return ids.withColumn("decoded", decode_pieces("ids", model)).select(
+    found = _documents(spark, tables_dir).select("doc_id", round_trip("text", tokenizer_file("piece_bpe_32k.model")).alias("found"))
+    return found.select("doc_id", "found.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -16,8 +16,9 @@ place form a path:
   distinct path, and the result goes back to the places by the path's hash.
 
 Null and empty texts have no words. Repeated rows count as repeated places.
-Facts travel between steps by the hash of what they are about, so rows with
-equal or null ids cannot be mixed up.
+Facts travel between steps by the id and the hash of the text they are about,
+so rows with equal or null ids cannot be mixed up. With the id in each key, all
+steps need the same columns of the documents, which are thus shuffled once.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ KMER = 8
 BASE = 0x9E3779B97F4A7C15
 #: The low bits of a k-mer's hash, which give way to its place.
 PLACE = np.uint64(0xFF)
+#: One of them marks k-mers whose paths branch, in what a text is told of its k-mers.
+BRANCHES = 1
 
 
 def _running(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -130,21 +133,23 @@ def _paths(texts: pa.Array) -> pa.Array:
     return _rows([[x.kmers, x.hashes] for x in found], ["kmer", "path"])
 
 
-def _branching_paths(texts: pa.Array, branching: pa.Array) -> pa.Array:
+def _branching_paths(texts: pa.Array, repeated: pa.Array) -> pa.Array:
     found = []
-    for text, kmers in zip(encoded(texts), list_rows(branching), strict=True):
+    for text, kmers in zip(encoded(texts), list_rows(repeated), strict=True):
+        kmers = kmers[kmers & BRANCHES > 0] - BRANCHES
         own = Paths(text) if len(kmers) else Paths(b"")
         found.append([{"path": int(own.hashes[i]), "windows": own.windows[own.starts[i]:own.ends[i]].view("i8")}
                       for i in np.flatnonzero(np.isin(own.kmers, kmers))])
     return pa.array(found, pa.list_(pa.struct({"path": pa.int64(), "windows": pa.list_(pa.int64())})))
 
 
-def _kept(texts: pa.Array, settled: pa.Array, paths: pa.Array, windows: pa.Array) -> pa.Array:
+def _kept(texts: pa.Array, repeated: pa.Array, paths: pa.Array, windows: pa.Array) -> pa.Array:
     counts, removed, kept = [], [], []
-    for text, *facts in zip(encoded(texts), list_rows(settled), list_rows(paths), list_rows(windows), strict=True):
-        if len(facts[0]) or len(facts[1]):
+    for text, kmers, *branching in zip(encoded(texts), list_rows(repeated), list_rows(paths), list_rows(windows), strict=True):
+        settled = kmers[kmers & BRANCHES == 0]
+        if len(settled) or len(branching[0]):
             own = Paths(text)
-            words, gone = own.words, own.repeated(*facts)
+            words, gone = own.words, own.repeated(settled, *branching)
             kept.append(b" ".join(word for word, out in zip(words, gone.tolist(), strict=True) if not out))
             removed.append(int(gone.sum()))
         else:
@@ -162,27 +167,31 @@ def _once(function: Callable, kind: str, *columns: Column | str) -> Column:
     return F.arrow_udf(function, kind).asNondeterministic()(*columns)
 
 
+def _with_facts(texts: DataFrame, facts: DataFrame) -> DataFrame:
+    """Texts with what was found about each; ids may be null."""
+    facts = facts.withColumnsRenamed({"doc_id": "_id", "print": "_print"})
+    return texts.join(facts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("print") == F.col("_print")), "left").drop("_id", "_print")
+
+
 def drop_repeated_spans(documents: DataFrame) -> DataFrame:
     """Each document's words without repeated windows.
 
     ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the words left,
     joined by one space.
     """
-    keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    places = keyed.select("row", _once(_paths, "array<struct<kmer: long, path: long>>", "text").alias("paths")).select("row", F.inline("paths"))
+    keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("print"))
+    row = ["doc_id", "print"]
+    places = keyed.select(*row, _once(_paths, "array<struct<kmer: long, path: long>>", "text").alias("paths")).select(*row, F.inline("paths"))
     kmers = (places.groupBy("kmer")
              .agg(F.count("*").alias("n"), F.min("path").alias("low"), F.max("path").alias("high"))
-             .where("n > 1").select("kmer", (F.col("low") != F.col("high")).alias("branches")))
-    facts = (places.select("row", "kmer").join(kmers, "kmer").groupBy("row")
-             .agg(F.collect_set(F.when(~F.col("branches"), F.col("kmer"))).alias("settled"),
-                  F.collect_set(F.when(F.col("branches"), F.col("kmer"))).alias("branching")))
+             .where("n > 1").select("kmer", F.when(F.col("low") != F.col("high"), F.col("kmer") + BRANCHES).otherwise(F.col("kmer")).alias("fact")))
+    facts = places.select(*row, "kmer").join(kmers, "kmer").groupBy(*row).agg(F.collect_set("fact").alias("kmers"))
     none = F.array().cast("array<long>")
-    texts = keyed.join(facts, "row", "left").withColumns(
-        {name: F.coalesce(name, none) for name in ("settled", "branching")})
+    texts = _with_facts(keyed, facts).withColumn("kmers", F.coalesce("kmers", none))
 
-    open_paths = texts.select("row", _once(
-        _branching_paths, "array<struct<path: long, windows: array<long>>>", "text", "branching").alias("paths")).select(
-        "row", F.inline("paths"))
+    open_paths = texts.select(*row, _once(
+        _branching_paths, "array<struct<path: long, windows: array<long>>>", "text", "kmers").alias("paths")).select(
+        *row, F.inline("paths"))
     distinct = open_paths.groupBy("path").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
     repeated = distinct.select("n", F.explode("windows").alias("window"))
     repeated = repeated.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
@@ -190,8 +199,8 @@ def drop_repeated_spans(documents: DataFrame) -> DataFrame:
     learning = distinct.select("path", F.when(F.col("n") > 1, -1).otherwise(1).cast("long").alias("bit"), F.posexplode(
         F.when(F.col("n") > 1, F.slice("windows", 1, 1)).otherwise(F.col("windows"))).alias("at", "window"))
     bits = learning.join(repeated, "window").groupBy("path").agg(F.bit_or(F.expr("shiftleft(bit, at)")).alias("windows"))
-    closed = open_paths.select("row", "path").join(bits, "path").groupBy("row").agg(
+    closed = open_paths.select(*row, "path").join(bits, "path").groupBy(*row).agg(
         F.collect_set(F.struct("path", "windows")).alias("found"))
-    done = texts.join(closed, "row", "left").select("doc_id", _once(
-        _kept, "struct<n_words: long, n_removed: long, kept: string>", "text", "settled", F.coalesce("found.path", none), F.coalesce("found.windows", none)).alias("kept"))
+    done = _with_facts(texts, closed).select("doc_id", _once(
+        _kept, "struct<n_words: long, n_removed: long, kept: string>", "text", "kmers", F.coalesce("found.path", none), F.coalesce("found.windows", none)).alias("kept"))
     return done.select("doc_id", "kept.*")

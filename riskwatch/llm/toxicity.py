@@ -47,8 +47,11 @@ CODE = bytes(0 if not chr(i).islower() else i - 96 if i < 123 else 27 + i % 32 f
 #: Word beginnings told apart by length, besides whole words.
 BEGINNINGS = range(4, 8)
 MOST_WORDS = 500_000
-#: Words that letters kept apart are put together to; others are spelled by the character model, at this log-chance.
-MOST_KNOWN, UNKNOWN = 100_000, -7.0
+#: Letters kept apart are put together to words that make up at least this share of all words, thus to half a
+#: million at most. Others are spelled by the character model, at this log-chance.
+KNOWN_SHARE, UNKNOWN = 2e-6, -7.0
+#: Words that a task counts before it passes them on.
+COUNTED = 100_000
 #: Log-odds from which a word counts as bad.
 BAD = 2.0
 
@@ -78,24 +81,25 @@ def character_model(documents: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True)).astype("f4")
 
 
-def word_shares(documents: DataFrame, most: int = MOST_KNOWN) -> dict[str, float]:
-    """Log-share of each of the ``most`` frequent words among all words of ``documents``."""
+def word_shares(documents: DataFrame, least: float = KNOWN_SHARE) -> dict[str, float]:
+    """Log-share of each word that makes up at least the share ``least`` of all words of ``documents``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
             for text in strings(batch["text"]):
                 counts.update(text.lower().split())
-                if len(counts) > MOST_KNOWN:
+                if len(counts) > COUNTED:
                     yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
                     counts.clear()
         yield pa.RecordBatch.from_pydict({"word": pa.array(counts, pa.string()), "n": pa.array(counts.values(), pa.int64())})
 
     counted = documents.select("text").mapInArrow(count, "word string, n long")
     counted = counted.withColumn("word", F.regexp_replace("word", r"^[^\p{L}]+|[^\p{L}]+$", ""))
-    rows = counted.where(F.col("word").rlike(r"^\p{L}+$")).groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()
-    total = sum(n for _, n in rows)
-    return {word: float(np.log(n / total)) for word, n in rows}
+    counted = counted.where(F.col("word").rlike(r"^\p{L}+$")).groupBy("word").agg(F.sum("n").alias("n"))
+    total = counted.agg(F.sum("n").alias("total"))  # one row, from the same shuffle
+    rows = counted.join(F.broadcast(total), F.col("n") >= F.col("total") * least).select("word", "n", "total").collect()
+    return {word: float(np.log(n / total)) for word, n, total in rows}
 
 
 def _choices(word: str) -> list[list[str]]:

@@ -12,14 +12,14 @@ from tokenizers import Tokenizer
 from riskwatch.llm.components import components
 from riskwatch.llm.labelled import held_out
 from riskwatch.llm.paragraph_sketch import differences, digests, likeness
-from riskwatch.llm.piece_encoding import decode_pieces, encode_pieces
+from riskwatch.llm.piece_encoding import decode_pieces, encode_pieces, round_trip
 from riskwatch.llm.quality import _word, quality, random_vectors, train_quality
 from riskwatch.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links, simhash, trie_links
 from riskwatch.llm.spans import WINDOW, drop_repeated_spans
 from riskwatch.llm.surrogates import replace_personal_data
 from riskwatch.llm.tiling import drop_leaking, leaks
 from riskwatch.llm.token_archive import TokenFile, read_archive, train_dictionary, write_archive
-from riskwatch.llm.toxicity import THRESHOLD, Reader, drop_toxic, toxicity, train_toxicity
+from riskwatch.llm.toxicity import THRESHOLD, Reader, drop_toxic, toxicity, train_toxicity, word_shares
 
 KIND = "doc_id long, text string, row string"  # row: a column of a name that operators might use themselves
 ODD = ["", None, " ", "a  b", "é" * 80, "🎉 x\n\n y\x00", "▁a ▁", "same words again " * 60, "x" * 30_000]
@@ -44,9 +44,18 @@ def test_pieces_equal_the_library_and_decode_back(spark):
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     texts = [*ODD, "The café's naïve façade, 12,345 times!", " ".join(words(300, 1))]
     found = spark.createDataFrame(rows(texts), KIND).select("text", encode_pieces("text", model).alias("ids"))
-    for text, ids, decoded in found.withColumn("decoded", decode_pieces("ids", model)).collect():
+    found = found.withColumn("decoded", decode_pieces("ids", model)).withColumn("both", round_trip("text", model))
+    for text, ids, decoded, both in found.collect():
         assert ids == [*library.encode(text or ""), library.eos_id()]
         assert decoded == library.decode(ids)
+        assert (both.ids, both.decoded) == (ids, decoded)
+
+
+def test_known_words_are_those_of_a_least_share(spark):
+    texts = ["One two, two 3 THREE!", "three (three) two", None, ""]
+    found = word_shares(spark.createDataFrame(rows(texts), KIND).repartition(3), 2 / 7)
+    assert {word: round(7 * np.exp(share)) for word, share in found.items()} == {"two": 3, "three": 3}
+    assert word_shares(spark.createDataFrame([], KIND)) == {}
 
 
 def test_token_files_hold_every_document(spark):
