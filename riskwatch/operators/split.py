@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskwatch import columns as C
-from riskwatch.functions.time import MICROS_PER_DAY, as_date, epoch_day_of, instant_micros, utc_epoch_day
+from riskwatch.functions.time import MICROS_PER_DAY, as_date, epoch_day_of, instant_micros, micros, utc_epoch_day
 
 
 def in_train_period(start: dt.datetime | str, delta_train: int = 7):
@@ -126,6 +126,44 @@ def delayed_split(unique_tx: DataFrame, start, delta_train: int = 7, delta_delay
             .unionByName(test.select(*cols, F.lit("test").alias("split"))))
 
 
+def rolling_splits(unique_tx: DataFrame, first: dt.date, starts: int, step: int = 7, delta_train: int = 7,
+                   delta_delay: int = 7, delta_test: int = 7) -> DataFrame:
+    """The rows of :func:`delayed_split` for several start dates, ``step`` days apart, in one pass.
+
+    A transaction has one row for each split it takes part in, with its
+    ``start_date``. Which training periods hold a row follows from its time;
+    its test and reveal days are looked up in a table with a few rows for each
+    start date.
+    """
+    base = unique_tx.select(C.TRANSACTION_ID, C.CUSTOMER_ID, C.TX_DATETIME, C.TX_TIME_DAYS, C.TX_FRAUD)
+    passed = micros(C.TX_DATETIME) - instant_micros(first)
+    newest = F.least(F.floor(passed / (step * MICROS_PER_DAY)), F.lit(starts - 1))
+    oldest = F.greatest(F.floor((passed - delta_train * MICROS_PER_DAY) / (step * MICROS_PER_DAY)) + 1, F.lit(0))
+    train = base.where(F.col(C.TX_DATETIME).isNotNull() & (newest >= oldest)).withColumn("start", F.explode(F.sequence(oldest, newest)))
+
+    first_test = F.col("d0") + delta_train + delta_delay
+    d0 = train.groupBy("start").agg(F.min(C.TX_TIME_DAYS).alias("d0"))
+
+    def days(begin: Column) -> DataFrame:  # a few days for each start date
+        return F.broadcast(d0.select("start", first_test.alias("first_test"),
+                                     F.explode(F.sequence(begin, begin + delta_test - 1)).alias(C.TX_TIME_DAYS)))
+
+    frauds = base.where(F.col(C.TX_FRAUD) == 1)
+    revealed = frauds.join(days(F.col("d0") + delta_train - 1), C.TX_TIME_DAYS).select(
+        "start", C.CUSTOMER_ID, (F.col(C.TX_TIME_DAYS) + delta_delay + 1).alias("blocked_from_day"))
+    learned = train.where(F.col(C.TX_FRAUD) == 1).join(F.broadcast(d0), "start").select(
+        "start", C.CUSTOMER_ID, first_test.alias("blocked_from_day"))
+    blocked = revealed.unionByName(learned).groupBy("start", C.CUSTOMER_ID).agg(F.min("blocked_from_day").alias("blocked_from_day"))
+
+    test = base.join(days(first_test), C.TX_TIME_DAYS)
+    known = ((test["start"] == blocked["start"]) & (test[C.CUSTOMER_ID] == blocked[C.CUSTOMER_ID])
+             & (blocked["blocked_from_day"] <= test[C.TX_TIME_DAYS]))
+    cols = [F.date_add(F.lit(first), (F.col("start") * step).cast("int")).alias("start_date"),
+            C.TRANSACTION_ID, C.CUSTOMER_ID, C.TX_TIME_DAYS, C.TX_FRAUD]
+    return train.select(*cols, F.lit("train").alias("split")).unionByName(
+        test.join(blocked, known, "left_anti").select(*cols, F.lit("test").alias("split")))
+
+
 def period_calendar(unique_tx: DataFrame, start: dt.date | str, delta_train: int = 7,
                     delta_delay: int = 7, delta_test: int = 7) -> DataFrame:
     """Tag each row with its calendar period by the UTC date of TX_DATETIME."""
