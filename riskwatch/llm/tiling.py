@@ -6,9 +6,9 @@ overlaps no earlier one is marked again and again. An item counts as leaked
 when the marked tiles cover a given share of its words.
 
 Words are runs of letters, digits and underscores in lower case. Null and
-empty texts match nothing; items of fewer than ``SEED_WORDS`` words are too
-short to tell from chance and are not searched for. Repeated items are
-reported each.
+empty texts match nothing. Items of fewer than ``SEED_WORDS`` words turn up in
+many sentences by chance; they count as leaked where they are a whole line.
+Repeated items are reported each.
 """
 
 from __future__ import annotations
@@ -81,28 +81,42 @@ class Items:
         self.seeds = seeds[order]
         self.item = np.repeat(np.arange(len(hashed)), [len(x) for x, _ in hashed])[order]
         self.at = np.concatenate([np.arange(len(x)) for x, _ in hashed] or [order])[order]
+        self.short: dict[str, list[int]] = {}
+        for i in np.flatnonzero((self.words > 0) & (self.words < SEED_WORDS)).tolist():
+            self.short.setdefault(" ".join(WORD(items[i][1].lower())), []).append(i)
         self.maybe = np.zeros(SLOTS, bool)
         self.maybe[self.seeds & np.uint64(SLOTS - 1)] = True
 
     def covered(self, text: str, least: float) -> list[tuple[int, float]]:
         """Items of which the text covers at least the share ``least``, with that share."""
+        found = [(self.ids[i], 1.0) for i in self._short_lines(text)] if self.short else []
         running, _ = _running(text)
         places = np.flatnonzero(self.maybe[running & np.uint64(SLOTS - 1)])
-        first = np.searchsorted(self.seeds, running[places])
-        counts = np.searchsorted(self.seeds, running[places], "right") - first
+        seeds, which, times = np.unique(running[places], return_inverse=True, return_counts=True)
+        first = np.searchsorted(self.seeds, seeds)
+        counts = np.searchsorted(self.seeds, seeds, "right") - first
         if not counts.sum():
-            return []
+            return found
+        # each place of an item that the text has a seed of, once, however often the text repeats it
         rows = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        item, pairs = self.item[rows], np.stack([np.repeat(places, counts), self.at[rows]], axis=1)
-        found = []
-        for i in np.unique(item).tolist():
-            own = pairs[item == i]
-            if SEED_WORDS * len(np.unique(own[:, 1])) >= least * self.words[i]:  # else no tiles can reach it
-                share = sum(length for _, _, length in tiles(own)) / int(self.words[i])
-                if share >= least:
-                    found.append((self.ids[i], share))
+        order = np.argsort(self.item[rows], kind="stable")
+        rows, seed = rows[order], np.repeat(np.arange(len(seeds)), counts)[order]
+        items, starts, sizes = np.unique(self.item[rows], return_index=True, return_counts=True)
+        places, ends = places[np.argsort(which, kind="stable")], np.cumsum(times)
+        for i in np.flatnonzero(SEED_WORDS * sizes >= least * self.words[items]):  # no tiles can cover enough of the others
+            own = slice(starts[i], starts[i] + sizes[i])
+            n = times[seed[own]]
+            at = places[np.repeat(ends[seed[own]] - np.cumsum(n), n) + np.arange(n.sum())]
+            pairs = np.stack([at, np.repeat(self.at[rows[own]], n)], axis=1)
+            share = sum(length for _, _, length in tiles(pairs)) / int(self.words[items[i]])
+            if share >= least:
+                found.append((self.ids[items[i]], share))
         return found
 
+    def _short_lines(self, text: str) -> list[int]:
+        """The short items that a line of the text consists of."""
+        return sorted({i for line in text.lower().splitlines() for i in self.short.get(" ".join(WORD(line)), ())})
+
 
 @lru_cache(maxsize=2)
 def _items(items: tuple[tuple[int, str], ...]) -> Items:
