@@ -8,7 +8,6 @@ code generation.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,23 +70,8 @@ def instant_micros(value: dt.datetime | dt.date | str) -> int:
     return (delta.days * 86_400 + delta.seconds) * MICROS_PER_SECOND + delta.microseconds
 
 
-def instant_literal(value: dt.datetime | dt.date | str) -> Column:
-    """A timestamp literal for an instant, independent of the session zone."""
-    return F.timestamp_micros(F.lit(instant_micros(value)))
-
-
 def epoch_ceiling(ts: Column | str) -> Column:
     """Whole epoch seconds of a timestamp, rounded up."""
     m = micros(ts)
     return (F.floor(m / F.lit(MICROS_PER_SECOND))
             + F.when(F.pmod(m, F.lit(MICROS_PER_SECOND)) > 0, 1).otherwise(0)).cast("long")
-
-
-def seconds_between(later: Column, earlier_epoch_seconds: Column) -> Column:
-    """Seconds from an epoch-seconds value to a timestamp, fractions kept."""
-    return micros(later) / F.lit(float(MICROS_PER_SECOND)) - earlier_epoch_seconds.cast("double")
-
-
-def python_epoch_ceiling(value: dt.datetime) -> int:
-    """Epoch seconds of a datetime, rounded up (driver-side parameters only)."""
-    return math.ceil(instant_micros(value) / MICROS_PER_SECOND)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,22 +39,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{_PREFIX}/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local helpers can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path; other schemes need nothing."""
-    if "://" in path and not path.startswith("file:"):
-        return
-    os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
-
-
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one input table inside a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -30,13 +30,6 @@ def read_archive_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "result_archive"))
 
 
-def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Archived ``.json`` files of a folder tree as rows of (archive_path, content)."""
-    return (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-            .option("pathGlobFilter", "*.json").text(folder)
-            .select(F.col("_metadata.file_path").alias("archive_path"), F.col("value").alias("content")))
-
-
 def archive_rows(files: DataFrame) -> DataFrame:
     """One row per array element, repeats kept; files of at most one character skipped.
 
