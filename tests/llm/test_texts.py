@@ -7,11 +7,12 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskwatch.llm.components import components
 from riskwatch.llm.labelled import held_out
-from riskwatch.llm.paragraph_sketch import differences, digests, likeness
+from riskwatch.llm.paragraph_sketch import compare_fingerprints, compare_versions, differences, digests, fingerprints, likeness
 from riskwatch.llm.piece_encoding import decode_pieces, encode_pieces, round_trip
 from riskwatch.llm.quality import _word, quality, random_vectors, train_quality
 from riskwatch.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links, simhash, trie_links
@@ -146,6 +147,20 @@ def test_sketches_recover_all_differences():
         found = differences([a] * len(own), own)
         assert [(set(x), set(y)) for x, y in found] == [(set(a) - set(b), set(b) - set(a)) for b in own]
         assert likeness([a], [own[i]])[0] == 1
+    assert differences([], []) == [] and fingerprints([]) == []
+
+
+def test_stored_fingerprints_are_compared_without_their_texts(spark):
+    texts = [("One. Two. Three.", "One. Three. Four."), ("Same.", "Same."), (None, "New."), (None, None),
+             ("Old.", " ".join(f"{word}." for word in words(900, 8)))]
+    table = spark.createDataFrame([(i, *pair) for i, pair in enumerate(texts)], "id long, a string, b string")
+    stored = table.select("id", compare_versions("a", "b").alias("v")).select(
+        "id", "v.fingerprint", F.col("v.others")[0].fingerprint.alias("other"))
+    found = stored.select("id", compare_fingerprints("fingerprint", "other").alias("d")).select("id", "d.*").orderBy("id").collect()
+    assert [row.complete for row in found] == [True, True, True, True, False]
+    for (a, b), row in zip(texts[:4], found):
+        a, b = (set(digests(text or "").view("i8").tolist()) for text in (a, b))
+        assert (set(row.only_first), set(row.only_second)) == (a - b, b - a)
 
 
 def test_surrogates_keep_format_and_identity(spark):
