@@ -13,6 +13,7 @@ from riskwatch.plans.training import fit_forest
 from riskwatch.sources import registry as reg
 from riskwatch.sources.topics import publish_topic
 from riskwatch.streaming import jobs
+from riskwatch.streaming import scoring as sc
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +62,33 @@ def test_preview_keeps_each_usable_request(spark, scratch, capsys):
     assert sorted(row.request_id for row in found.collect()) == [f"r{i}" for i in range(5)]
     shown = capsys.readouterr().out
     assert "batch 0" in shown and "r4" in shown
+
+
+def test_a_replayed_batch_is_not_published_again(spark, scratch, models):
+    versions, root = models
+    _publish(spark, f"{scratch}/topic", range(6))
+    batch, sent = spark.read.parquet(f"{scratch}/topic"), []
+
+    def record(verdicts, batch_id):
+        sent.extend((batch_id, row.request_id) for row in verdicts.collect())
+
+    for batch_id in (0, 0, 1):  # a restarted query begins with the batch it may not have finished
+        publish = sc.once_a_batch(record, f"{scratch}/published")
+        sc.score_batch(batch, batch_id, sc.ModelRefresh(versions, root), f"{scratch}/out", publish)
+    assert sorted(sent) == [(batch_id, f"r{i}") for batch_id in (0, 1) for i in range(6)]
+
+
+def test_a_batch_that_failed_to_publish_is_tried_again(spark, scratch):
+    verdicts, tries = spark.createDataFrame([(1, "r1")], "offset long, request_id string"), []
+
+    def fail_once(rows, batch_id):
+        tries.append(batch_id)
+        if len(tries) == 1:
+            raise ConnectionError("the topic is not there")
+
+    publish = sc.once_a_batch(fail_once, f"{scratch}/published")
+    with pytest.raises(ConnectionError):
+        publish(verdicts, 0)
+    publish(verdicts, 0)
+    publish(verdicts, 0)
+    assert tries == [0, 0]
