@@ -117,6 +117,11 @@ def load_test_report(spark: SparkSession, tables_dir: str, warmup: int = 3500) -
     return rc.load_test_figures(rc.with_send_ordinal(sent, ties="offset"), warmup)
 
 
+def load_test_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each load test second by second, to see when the scorer falls behind the requests sent."""
+    return rc.run_backlog(requests_of(spark, tables_dir, keep_timestamp=True), responses_of(spark, tables_dir))
+
+
 def result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows dated by the UTC date of the request's first delivery."""
     valid = requests_of(spark, tables_dir, keep_timestamp=True)

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["card_transactions", "request_messages", "response_messages", "result_archive",
+TABLES = ["scored_feedback", "card_transactions", "request_messages", "response_messages", "result_archive",
           "run_predictions", "model_versions"]
 
 
