@@ -14,6 +14,7 @@ from riskwatch import columns as C
 from riskwatch.functions.time import as_date
 from riskwatch.operators import model as mdl
 from riskwatch.operators import runs as rn
+from riskwatch.operators.explanations import explain
 from riskwatch.operators.split import delayed_split, in_train_period
 from riskwatch.operators.transactions import unique_where
 from riskwatch.plans.runs import feedback_rows, write_metric_record
@@ -110,6 +111,15 @@ def score_batch(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED,
     return spark.read.parquet(f"{work}/scored")
 
 
+def explain_scores(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED,
+                   partitions: int | None = None) -> DataFrame:
+    """The default test week with what each feature did to each transaction's fraud probability."""
+    work = run_dir(spark, "explain_scores")
+    model, _, test = _trained(spark, tables_dir, seed, partitions, work)
+    explain(model, test).write.parquet(f"{work}/explained")
+    return spark.read.parquet(f"{work}/explained")
+
+
 def model_roundtrip(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED,
                     models_root: str | None = None, partitions: int | None = None) -> DataFrame:
     """Save a trained forest as a new version, load it back and score with both."""
