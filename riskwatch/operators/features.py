@@ -13,6 +13,10 @@ Both window families come from one pass of
 (kind, id), which deals out equal numbers of rows, so a hot card or terminal
 never lands in a single task.
 Amounts are summed as whole cents (exact integers) and divided once.
+
+Where transactions arrive late, a feature can be limited to what had arrived
+when its own row did: from the totals over all rows, a second pass subtracts
+those of the rows that were still missing on the day of arrival.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskwatch import columns as C
@@ -55,8 +59,8 @@ def _key(column: str):
 
 
 def _history_points(tx: DataFrame, delay_days: int, windows: Sequence[int],
-                    customers: bool, terminals: bool) -> DataFrame:
-    """Rows keyed by (kind, key) with weights and the probe offsets they need."""
+                    customers: bool, terminals: bool, kept: Sequence[Column] = ()) -> DataFrame:
+    """Rows keyed by (kind, key) with weights, the probe offsets they need and the columns ``kept``."""
     t = micros(C.TX_DATETIME)
     cents = F.round(F.col(C.TX_AMOUNT) * 100).cast("long")
     parts = []
@@ -65,7 +69,7 @@ def _history_points(tx: DataFrame, delay_days: int, windows: Sequence[int],
         parts.append(tx.select(
             C.TRANSACTION_ID, F.lit(CUSTOMER_KIND).alias("kind"), _key(C.CUSTOMER_ID),
             t.alias("t"), F.lit(1).cast("long").alias("n"), cents.alias("v"),
-            _probe_offsets(tx, offsets).alias("offsets")))
+            _probe_offsets(tx, offsets).alias("offsets"), *kept))
     if terminals:
         delay = delay_days * MICROS_PER_DAY
         offsets = [delay] + [delay + n * MICROS_PER_DAY for n in windows]
@@ -73,26 +77,53 @@ def _history_points(tx: DataFrame, delay_days: int, windows: Sequence[int],
         parts.append(tx.where(has_terminal).select(
             C.TRANSACTION_ID, F.lit(TERMINAL_KIND).alias("kind"), _key(C.TERMINAL_ID),
             t.alias("t"), F.lit(1).cast("long").alias("n"), F.col(C.TX_FRAUD).cast("long").alias("v"),
-            _probe_offsets(tx, offsets).alias("offsets")))
+            _probe_offsets(tx, offsets).alias("offsets"), *kept))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def _missing_on_arrival(points: DataFrame) -> DataFrame | None:
+    """For each day, the points that arrived later, and probes of the rows that arrived that day.
+
+    A row is missing on the days from its own, or the first on which a probing
+    row arrived, to that before its arrival. Rows on time are missing on none,
+    so few rows are repeated. None if no probing row arrived before others.
+    """
+    probing, happened = F.size("offsets") > 0, F.floor(F.col("t") / MICROS_PER_DAY)
+    first, last, ahead = points.agg(F.min(F.when(probing, F.col("arrived"))), F.max("arrived"),
+                                    F.max(F.when(probing, happened - F.col("arrived")))).first()
+    if first is None or last <= first:
+        return None
+    # files may be dated before their rows' own days, by ``ahead`` days at most
+    since = F.greatest(happened - max(ahead, 0), F.lit(first)).cast("int")
+    late = points.where(F.col("arrived") > since).withColumn("day", F.explode(F.sequence(since, F.col("arrived") - 1)))
+    late = late.withColumn("offsets", F.array().cast("array<bigint>"))
+    asked = points.where(probing).withColumns({"day": F.col("arrived"), "n": F.lit(0).cast("long"), "v": F.lit(0).cast("long")})
+    return late.unionByName(asked)
+
+
 def window_features(tx: DataFrame, delay_days: int = 7, windows: Sequence[int] = C.WINDOW_DAYS,
                     customers: bool = True, terminals: bool = True,
-                    ranges: int | None = None) -> DataFrame:
+                    ranges: int | None = None, arrived_col: str | None = None) -> DataFrame:
     """Customer and terminal window features, one row per transaction.
 
     ``tx`` holds one row per TRANSACTION_ID with a non-null TX_DATETIME,
     TX_AMOUNT with -1 already read as 0, CUSTOMER_ID, TERMINAL_ID and TX_FRAUD.
+    With ``arrived_col``, a date, features count only rows that arrived no
+    later than their own.
     """
-    points = _history_points(tx, delay_days, windows, customers, terminals)
+    kept = [F.unix_date(arrived_col).alias("arrived")] if arrived_col else []
+    points = _history_points(tx, delay_days, windows, customers, terminals, kept)
     totals = prefix_totals_at_probes(points, C.TRANSACTION_ID, ["kind", "key"], "t", ["n", "v"], "offsets", ranges)
+    missing = _missing_on_arrival(points) if arrived_col else None
+    if missing is not None:
+        less = prefix_totals_at_probes(missing, C.TRANSACTION_ID, ["kind", "key", "day"], "t", ["n", "v"], "offsets", ranges)
+        totals = totals.unionByName(less.drop("day").withColumns({"n": -F.col("n"), "v": -F.col("v")}))
 
     def at(kind: int, probe: int, w: str):
-        return F.max(F.when((F.col("kind") == kind) & (F.col("probe") == probe), F.col(w)))
+        return F.sum(F.when((F.col("kind") == kind) & (F.col("probe") == probe), F.col(w)))
 
     aggs = []
     if customers:
@@ -152,19 +183,20 @@ def history_for(tx: DataFrame, targets: DataFrame, reach_days: int) -> DataFrame
 
 
 def transaction_features(unique_tx: DataFrame, delay_days: int = 7, last_night_hour: int = 6,
-                         targets: DataFrame | None = None) -> DataFrame:
+                         targets: DataFrame | None = None, arrived_col: str | None = None) -> DataFrame:
     """All fifteen features in vector order, one row per transaction with a time.
 
     With ``targets``, only the transactions whose ids it holds get features,
-    computed from just the history they need (:func:`history_for`).
+    computed from just the history they need (:func:`history_for`). With
+    ``arrived_col``, features count only what had arrived with or before their row.
     """
     tx = feature_input(unique_tx).select(C.TRANSACTION_ID, C.TX_DATETIME, C.CUSTOMER_ID,
-                                         C.TERMINAL_ID, C.TX_AMOUNT, C.TX_FRAUD)
+                                         C.TERMINAL_ID, C.TX_AMOUNT, C.TX_FRAUD, *([arrived_col] if arrived_col else []))
     own_rows = tx
     if targets is not None:
         tx = history_for(tx, targets, delay_days + max(C.WINDOW_DAYS))
         own_rows = tx.where(F.col(TARGET))
-    windows = window_features(tx, delay_days=delay_days)
+    windows = window_features(tx, delay_days=delay_days, arrived_col=arrived_col)
     own = calendar_flags(own_rows, last_night_hour).select(C.TRANSACTION_ID, C.TX_AMOUNT,
                                                            "TX_DURING_WEEKEND", "TX_DURING_NIGHT")
     return own.join(windows, C.TRANSACTION_ID, "inner").select(C.TRANSACTION_ID, *C.FEATURES)

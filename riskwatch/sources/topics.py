@@ -15,6 +15,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from riskwatch.columns import TOPIC_SCHEMA
 from riskwatch.session import table_path
@@ -38,6 +39,11 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if latest_first:
         reader = reader.option("latestFirst", True)
+    return parquet_stream(reader, path)
+
+
+def parquet_stream(reader: DataStreamReader, path: str) -> DataFrame:
+    """The Parquet files of a folder, or one ``.parquet`` file of it, as a stream."""
     local = path[len("file:"):] if path.startswith("file:") else path
     if local.endswith(".parquet") and os.path.isfile(local):
         folder, name = os.path.split(path)
