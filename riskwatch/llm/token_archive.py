@@ -41,6 +41,8 @@ MOST_WORDS = 600_000
 #: What the library treats as white space in any case; it never joins text across it.
 WORDS = re.compile("[^ \t\n\r]+").findall
 TRAILER_ROOM = 4096
+#: Characters of a text that the dictionary is trained on at most.
+SLICE = 20_000
 
 
 class WordTokenizer:
@@ -74,13 +76,15 @@ def word_tokenizer(described: str) -> WordTokenizer:
 
 
 def train_dictionary(documents: DataFrame, tokenizer: str, end: int, most: int = 2000, size: int = 64 << 10) -> bytes:
-    """A shared dictionary from the ids of at most ``most`` documents, spread over the table.
+    """A shared dictionary from the ids of about ``most`` documents, drawn evenly from the whole table.
 
-    Only compression depends on this sample, never what is stored. Too few
-    documents to train on give an empty dictionary.
+    Of a text longer than ``SLICE`` characters, a slice of that length is taken
+    from anywhere in it. Only compression depends on this sample, never what
+    is stored. Too few documents to train on give an empty dictionary.
     """
-    share = min(1.0, 1.5 * most / max(1, documents.count()))
-    texts = documents.select(F.substring("text", 1, 20_000).alias("text")).sample(share, 7).limit(most).collect()
+    share = min(1.0, most / max(1, documents.count()))
+    begin = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SLICE, F.lit(0)) + 1).cast("int") + 1
+    texts = documents.select("text").sample(share, 7).select(F.substring("text", begin, F.lit(SLICE)).alias("text")).collect()
     ids = [word_tokenizer(tokenizer).encode(row.text or "", end) for row in texts]
     try:
         return zstandard.train_dictionary(size, ids).as_bytes()
