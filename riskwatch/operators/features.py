@@ -9,9 +9,9 @@
   reaches a feature at ``t``. Rows without a terminal (null or -1) get 0.
 
 Both window families come from one pass of
-:func:`riskwatch.operators.windows.prefix_totals_at_probes` keyed by
-(kind, id), which deals out equal numbers of rows, so a hot card or terminal
-never lands in a single task.
+:func:`riskwatch.operators.windows.trailing_totals` keyed by (id, kind), which
+deals out equal numbers of rows, so a hot card or terminal never lands in a
+single task.
 Amounts are summed as whole cents (exact integers) and divided once.
 
 Where transactions arrive late, a feature can be limited to what had arrived
@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from riskwatch import columns as C
 from riskwatch.functions.time import MICROS_PER_DAY, micros, utc_hour, utc_weekday
-from riskwatch.operators.windows import prefix_totals_at_probes
+from riskwatch.operators.windows import trailing_totals
+from riskwatch.session import read_back, run_dir
 
 CUSTOMER_KIND = 0
 TERMINAL_KIND = 1
@@ -45,115 +46,106 @@ def calendar_flags(df: DataFrame, last_night_hour: int = 6, time_col: str = C.TX
     })
 
 
-def _probe_offsets(tx: DataFrame, offsets: Sequence[int]):
-    """The offsets array; empty for rows that only serve as history (``_target`` false)."""
-    arr = F.array(*[F.lit(o).cast("long") for o in offsets])
-    if TARGET not in tx.columns:
-        return arr
-    return F.when(F.col(TARGET), arr).otherwise(F.array().cast("array<bigint>"))
-
-
 def _key(column: str):
     """A card or terminal as a key; rows without one share the smallest number."""
-    return F.coalesce(F.col(column).cast("long"), F.lit(-2**63).cast("long")).alias("key")
+    return F.coalesce(F.col(column).cast("long"), F.lit(-2**63).cast("long"))
 
 
-def _history_points(tx: DataFrame, delay_days: int, windows: Sequence[int],
-                    customers: bool, terminals: bool, kept: Sequence[Column] = ()) -> DataFrame:
-    """Rows keyed by (kind, key) with weights, the probe offsets they need and the columns ``kept``."""
+def _history_points(tx: DataFrame, delay_days: int, customers: bool, terminals: bool, kept: Sequence[str],
+                    arrived_col: str | None) -> DataFrame:
+    """Rows keyed by (kind, key) with weights and the end of their windows, null for rows that only serve as history.
+
+    The columns ``kept`` go with the customer's row.
+    """
     t = micros(C.TX_DATETIME)
-    cents = F.round(F.col(C.TX_AMOUNT) * 100).cast("long")
-    parts = []
+    target = F.col(TARGET) if TARGET in tx.columns else F.lit(True)
+    has_terminal = F.col(C.TERMINAL_ID).isNotNull() & (F.col(C.TERMINAL_ID) != -1)
+
+    def point(kind: int, key_col: str, end: Column, value: Column) -> Column:
+        own = [(F.col(name) if kind == CUSTOMER_KIND else F.lit(None).cast(tx.schema[name].dataType)).alias(name) for name in kept]
+        return F.struct(F.lit(kind).alias("kind"), _key(key_col).alias("key"), F.when(target, end).alias("until"),
+                        value.cast("long").alias("v"), *own)
+
+    points = []
     if customers:
-        offsets = [0] + [n * MICROS_PER_DAY for n in windows]
-        parts.append(tx.select(
-            C.TRANSACTION_ID, F.lit(CUSTOMER_KIND).alias("kind"), _key(C.CUSTOMER_ID),
-            t.alias("t"), F.lit(1).cast("long").alias("n"), cents.alias("v"),
-            _probe_offsets(tx, offsets).alias("offsets"), *kept))
+        points.append(point(CUSTOMER_KIND, C.CUSTOMER_ID, t, F.round(F.col(C.TX_AMOUNT) * 100)))
     if terminals:
-        delay = delay_days * MICROS_PER_DAY
-        offsets = [delay] + [delay + n * MICROS_PER_DAY for n in windows]
-        has_terminal = F.col(C.TERMINAL_ID).isNotNull() & (F.col(C.TERMINAL_ID) != -1)
-        parts.append(tx.where(has_terminal).select(
-            C.TRANSACTION_ID, F.lit(TERMINAL_KIND).alias("kind"), _key(C.TERMINAL_ID),
-            t.alias("t"), F.lit(1).cast("long").alias("n"), F.col(C.TX_FRAUD).cast("long").alias("v"),
-            _probe_offsets(tx, offsets).alias("offsets"), *kept))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        points.append(F.when(has_terminal, point(TERMINAL_KIND, C.TERMINAL_ID, t - delay_days * MICROS_PER_DAY, F.col(C.TX_FRAUD))))
+    arrived = [F.unix_date(arrived_col).alias("arrived")] if arrived_col else []
+    return (tx.select(C.TRANSACTION_ID, t.alias("t"), F.lit(1).cast("long").alias("n"), *arrived, F.explode(F.array(*points)).alias("_p"))
+            .where(F.col("_p").isNotNull()).select(C.TRANSACTION_ID, "t", "n", *(["arrived"] if arrived_col else []), "_p.*"))
 
 
 def _missing_on_arrival(points: DataFrame) -> DataFrame | None:
-    """For each day, the points that arrived later, and probes of the rows that arrived that day.
+    """For each day, the points that arrived later, and the rows that arrived that day and may miss them.
 
-    A row is missing on the days from its own, or the first on which a probing
-    row arrived, to that before its arrival. Rows on time are missing on none,
-    so few rows are repeated. None if no probing row arrived before others.
+    A row is missing on the days from its own, or the first on which a row
+    with windows arrived, to that before its arrival. Rows on time are missing
+    on none, so few rows are repeated. None if no row with windows arrived
+    before others.
     """
-    probing, happened = F.size("offsets") > 0, F.floor(F.col("t") / MICROS_PER_DAY)
-    first, last, ahead = points.agg(F.min(F.when(probing, F.col("arrived"))), F.max("arrived"),
-                                    F.max(F.when(probing, happened - F.col("arrived")))).first()
+    asking, happened = F.col("until").isNotNull(), F.floor(F.col("t") / MICROS_PER_DAY)
+    first, last, ahead = points.agg(F.min(F.when(asking, F.col("arrived"))), F.max("arrived"),
+                                    F.max(F.when(asking, happened - F.col("arrived")))).first()
     if first is None or last <= first:
         return None
     # files may be dated before their rows' own days, by ``ahead`` days at most
     since = F.greatest(happened - max(ahead, 0), F.lit(first)).cast("int")
     late = points.where(F.col("arrived") > since).withColumn("day", F.explode(F.sequence(since, F.col("arrived") - 1)))
-    late = late.withColumn("offsets", F.array().cast("array<bigint>"))
-    asked = points.where(probing).withColumns({"day": F.col("arrived"), "n": F.lit(0).cast("long"), "v": F.lit(0).cast("long")})
-    return late.unionByName(asked)
+    late = late.withColumn("until", F.lit(None).cast("long"))
+    asked = points.where(asking).withColumns({"day": F.col("arrived"), "n": F.lit(0).cast("long"), "v": F.lit(0).cast("long")})
+    return late.unionByName(asked.join(late.select("kind", "key", "day").distinct(), ["kind", "key", "day"], "left_semi"))
 
 
 def window_features(tx: DataFrame, delay_days: int = 7, windows: Sequence[int] = C.WINDOW_DAYS,
                     customers: bool = True, terminals: bool = True,
-                    ranges: int | None = None, arrived_col: str | None = None) -> DataFrame:
+                    ranges: int | None = None, arrived_col: str | None = None, kept: Sequence[str] = ()) -> DataFrame:
     """Customer and terminal window features, one row per transaction.
 
     ``tx`` holds one row per TRANSACTION_ID with a non-null TX_DATETIME,
     TX_AMOUNT with -1 already read as 0, CUSTOMER_ID, TERMINAL_ID and TX_FRAUD.
     With ``arrived_col``, a date, features count only rows that arrived no
-    later than their own.
+    later than their own. The columns ``kept`` are passed on with customer windows.
     """
-    kept = [F.unix_date(arrived_col).alias("arrived")] if arrived_col else []
-    points = _history_points(tx, delay_days, windows, customers, terminals, kept)
-    totals = prefix_totals_at_probes(points, C.TRANSACTION_ID, ["kind", "key"], "t", ["n", "v"], "offsets", ranges)
+    points = _history_points(tx, delay_days, customers, terminals, kept, arrived_col)
+    if arrived_col:  # read for the windows and for what they must leave out
+        path = run_dir(tx.sparkSession, "window_points")
+        points.write.parquet(path)
+        points = read_back(tx.sparkSession, path, points)
+    spans, id_ = [n * MICROS_PER_DAY for n in windows], C.TRANSACTION_ID
+    totals = trailing_totals(points, id_, ["key", "kind"], "t", "until", ["n", "v"], spans, kept, ranges)
     missing = _missing_on_arrival(points) if arrived_col else None
     if missing is not None:
-        less = prefix_totals_at_probes(missing, C.TRANSACTION_ID, ["kind", "key", "day"], "t", ["n", "v"], "offsets", ranges)
-        totals = totals.unionByName(less.drop("day").withColumns({"n": -F.col("n"), "v": -F.col("v")}))
+        less = trailing_totals(missing, id_, ["key", "kind", "day"], "t", "until", ["n", "v"], spans, ranges=ranges)
+        less = less.where(" or ".join(f"n_{i} != 0" for i in range(len(spans))))
+
+    def of_kind(kind: int, columns: Sequence[str] = ()) -> DataFrame:
+        """Each row's totals for its customer or its terminal, without those that had not arrived."""
+        prefix, names = "ct"[kind], [f"{w}_{i}" for w in "nv" for i in range(len(spans))]
+        own = totals.where(F.col("kind") == kind).select(id_, *columns, *[F.col(name).alias(f"{prefix}{name}") for name in names])
+        if missing is None:
+            return own
+        late = less.where(F.col("kind") == kind).select(id_, *[F.col(name).alias(f"_{name}") for name in names])
+        return own.join(late, id_, "left").select(id_, *columns, *[
+            (F.col(f"{prefix}{name}") - F.coalesce(f"_{name}", F.lit(0))).alias(f"{prefix}{name}") for name in names])
 
-    def at(kind: int, probe: int, w: str):
-        return F.sum(F.when((F.col("kind") == kind) & (F.col("probe") == probe), F.col(w)))
-
-    aggs = []
     if customers:
-        aggs += [at(CUSTOMER_KIND, 0, "n").alias("_cn0"), at(CUSTOMER_KIND, 0, "v").alias("_cv0")]
-        for i, n in enumerate(windows, start=1):
-            aggs += [at(CUSTOMER_KIND, i, "n").alias(f"_cn{n}"), at(CUSTOMER_KIND, i, "v").alias(f"_cv{n}")]
+        gathered = of_kind(CUSTOMER_KIND, kept)
+    else:  # rows lacking a terminal must still appear, with zero terminal features
+        gathered = (tx.where(F.col(TARGET)) if TARGET in tx.columns else tx).select(id_)
     if terminals:
-        aggs += [at(TERMINAL_KIND, 0, "n").alias("_tn0"), at(TERMINAL_KIND, 0, "v").alias("_tv0")]
-        for i, n in enumerate(windows, start=1):
-            aggs += [at(TERMINAL_KIND, i, "n").alias(f"_tn{n}"), at(TERMINAL_KIND, i, "v").alias(f"_tv{n}")]
-    gathered = totals.groupBy(C.TRANSACTION_ID).agg(*aggs)
-    if not customers:
-        # Every row has customer probes; without them, rows lacking a
-        # terminal must still appear (with zero terminal features).
-        wanted = tx.where(F.col(TARGET)) if TARGET in tx.columns else tx
-        gathered = wanted.select(C.TRANSACTION_ID).join(gathered, C.TRANSACTION_ID, "left")
-
-    out = [F.col(C.TRANSACTION_ID)]
+        gathered = gathered.join(of_kind(TERMINAL_KIND), id_, "left")
+
+    out = [F.col(name) for name in (id_, *kept)]
     if customers:
-        for n in windows:
-            count = F.col("_cn0") - F.col(f"_cn{n}")
-            cents = F.col("_cv0") - F.col(f"_cv{n}")
-            out += [count.cast("double").alias(C.customer_count(n)),
-                    (cents.cast("double") / count.cast("double") / F.lit(100.0)).alias(C.customer_mean(n))]
+        for i, n in enumerate(windows):
+            count, cents = F.col(f"cn_{i}").cast("double"), F.col(f"cv_{i}").cast("double")
+            out += [count.alias(C.customer_count(n)), (cents / count / F.lit(100.0)).alias(C.customer_mean(n))]
     if terminals:
-        for n in windows:
-            count = F.coalesce(F.col("_tn0") - F.col(f"_tn{n}"), F.lit(0))
-            frauds = F.coalesce(F.col("_tv0") - F.col(f"_tv{n}"), F.lit(0))
-            risk = F.when(count > 0, frauds.cast("double") / count.cast("double")).otherwise(F.lit(0.0))
-            out += [count.cast("double").alias(C.terminal_count(n)), risk.alias(C.terminal_risk(n))]
+        for i, n in enumerate(windows):
+            count, frauds = (F.coalesce(f"t{w}_{i}", F.lit(0)).cast("double") for w in "nv")
+            risk = F.when(count > 0, frauds / count).otherwise(F.lit(0.0))
+            out += [count.alias(C.terminal_count(n)), risk.alias(C.terminal_risk(n))]
     return gathered.select(*out)
 
 
@@ -192,14 +184,11 @@ def transaction_features(unique_tx: DataFrame, delay_days: int = 7, last_night_h
     """
     tx = feature_input(unique_tx).select(C.TRANSACTION_ID, C.TX_DATETIME, C.CUSTOMER_ID,
                                          C.TERMINAL_ID, C.TX_AMOUNT, C.TX_FRAUD, *([arrived_col] if arrived_col else []))
-    own_rows = tx
     if targets is not None:
         tx = history_for(tx, targets, delay_days + max(C.WINDOW_DAYS))
-        own_rows = tx.where(F.col(TARGET))
-    windows = window_features(tx, delay_days=delay_days, arrived_col=arrived_col)
-    own = calendar_flags(own_rows, last_night_hour).select(C.TRANSACTION_ID, C.TX_AMOUNT,
-                                                           "TX_DURING_WEEKEND", "TX_DURING_NIGHT")
-    return own.join(windows, C.TRANSACTION_ID, "inner").select(C.TRANSACTION_ID, *C.FEATURES)
+    own = [C.TX_AMOUNT, "TX_DURING_WEEKEND", "TX_DURING_NIGHT"]
+    return window_features(calendar_flags(tx, last_night_hour), delay_days=delay_days, arrived_col=arrived_col,
+                           kept=own).select(C.TRANSACTION_ID, *C.FEATURES)
 
 
 def assembler(output_col: str = "features") -> VectorAssembler:
