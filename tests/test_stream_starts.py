@@ -56,6 +56,16 @@ def test_batches_keep_to_their_size_and_follow_the_offsets(spark, scratch, model
     assert all(a.high < b.low for a, b in zip(batches, batches[1:]))
 
 
+def test_a_restart_catches_up_in_one_batch(spark, scratch, models):
+    versions, root = models
+    for batch, offsets in enumerate([range(20), range(20, 50)]):
+        _publish(spark, f"{scratch}/topic", offsets, most=5)
+        found = jobs.resume_scoring(spark, f"{scratch}/topic", versions, root, f"{scratch}/scored")
+        assert sorted(row.offset for row in found.collect()) == list(range(offsets.stop))
+        logged = spark.read.parquet(f"{scratch}/scored/model_log").select("batch_id").distinct().collect()
+        assert sorted(row.batch_id for row in logged) == list(range(batch + 1))
+
+
 def test_preview_keeps_each_usable_request(spark, scratch, capsys):
     _publish(spark, f"{scratch}/request_messages.parquet", range(5))
     found = jobs.stream_preview(spark, scratch, f"{scratch}/out")
