@@ -66,6 +66,12 @@ def test_a_restart_catches_up_in_one_batch(spark, scratch, models):
         assert sorted(row.batch_id for row in logged) == list(range(batch + 1))
 
 
+def test_segments_are_filled_to_their_cap(spark, scratch):
+    _publish(spark, f"{scratch}/topic", range(4000), most=100)
+    sizes = [row["count"] for row in spark.read.parquet(f"{scratch}/topic").groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 100 and len(sizes) <= 42
+
+
 def test_preview_keeps_each_usable_request(spark, scratch, capsys):
     _publish(spark, f"{scratch}/request_messages.parquet", range(5))
     found = jobs.stream_preview(spark, scratch, f"{scratch}/out")
