@@ -109,3 +109,12 @@ def test_a_payment_delivered_a_day_late_does_not_reach_the_day_before(spark):
     found = {row[0]: (row[C.customer_count(1)], row[C.customer_mean(1)])
              for row in feat.transaction_features(frame, arrived_col="day").collect()}
     assert found == {1: (1, 10), 2: (1, 20)}
+
+
+def test_marked_rows_get_features_from_all_and_keep_their_arrival(spark):
+    day = dt.date(2025, 3, 3)
+    rows = [(i, START + dt.timedelta(hours=i), 1, 5, 10.0 * i, 0, day, i == 3) for i in (1, 2, 3)]
+    frame = spark.createDataFrame(rows, "TRANSACTION_ID long, TX_DATETIME timestamp, CUSTOMER_ID long, TERMINAL_ID long, "
+                                        "TX_AMOUNT double, TX_FRAUD int, day date, _target boolean")
+    found = feat.transaction_features(frame, arrived_col="day").collect()
+    assert [(row[0], row["day"], row[C.customer_count(1)], row[C.customer_mean(1)]) for row in found] == [(3, day, 3, 20)]
