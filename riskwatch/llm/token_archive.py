@@ -20,6 +20,7 @@ import hashlib
 import json
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -40,24 +41,63 @@ NULL_ID = -(2**63)
 MOST_WORDS = 600_000
 #: What the library treats as white space in any case; it never joins text across it.
 WORDS = re.compile("[^ \t\n\r]+").findall
+#: Letters, and a mark that may follow them.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]?)").fullmatch
+LETTERS = [chr(code) for code in range(256) if PLAIN(chr(code))]
+#: Text steps that pass a run of letters to the model whole, changed letter by letter, and a mark after it on its own.
+LETTERWISE = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+    "post_processor": None, "truncation": None, "padding": None,
+}
 TRAILER_ROOM = 4096
 #: Characters of a text that the dictionary is trained on at most.
 SLICE = 20_000
 
 
 class WordTokenizer:
-    """A tokenizer that drops white space, with the ids of frequent words at hand."""
+    """A tokenizer that drops white space, with the ids of frequent words at hand.
+
+    Plain words go straight to the tokenizer's model if its text steps are
+    known to treat them letter by letter; these steps take longer than the model.
+    """
 
     def __init__(self, described: str):
-        self.tokenizer = Tokenizer.from_str(described)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
+        self.tokenizer, about = Tokenizer.from_str(described), json.loads(described)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 2**16 else 4
         self.known: dict[str, bytes] = {}
-
-    def _many(self, words: list[str]) -> list[bytes]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
+        self.model = None
+        if (all(about.get(step) == known for step, known in LETTERWISE.items())
+                and all(token["content"].startswith("<") for token in about["added_tokens"])):
+            steps = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+            self.letters = {ord(x): steps[1].pre_tokenize_str(steps[0].normalize_str(x))[0][0] for x in LETTERS}
+            self.marks = dict(zip(["", *".,:;!?"], self._by_library(["", *".,:;!?"]), strict=True))
+            self.model = self.tokenizer.model
+
+    def _by_library(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(x.ids, f"<u{self.width}").tobytes() for x in found]
 
+    def _plain(self, letters: str) -> bytes:
+        ids = [token.id for token in self.model.tokenize(letters.translate(self.letters))]
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
+
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of new words."""
+        others = []
+        for word in words:
+            if self.model and (plain := PLAIN(word)):
+                letters, mark = plain.groups()
+                self.known[word] = (self.known.get(letters) or self._plain(letters)) + self.marks[mark]
+            else:
+                others.append(word)
+        self.known.update(zip(others, self._by_library(others), strict=True))
+
     def encode(self, text: str, end: int) -> bytes:
         """The text's ids, closed by ``end``."""
         words = WORDS(text)
@@ -65,7 +105,7 @@ class WordTokenizer:
         if len(self.known) + len(new) > MOST_WORDS:
             self.known.clear()
             new = list(set(words))
-        self.known.update(zip(new, self._many(new), strict=True))
+        self._learn(new)
         return b"".join(map(self.known.__getitem__, words)) + end.to_bytes(self.width, "little")
 
 

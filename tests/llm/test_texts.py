@@ -19,7 +19,7 @@ from riskwatch.llm.simhash import drop_near_duplicates, near_duplicate_groups, n
 from riskwatch.llm.spans import WINDOW, drop_repeated_spans
 from riskwatch.llm.surrogates import replace_personal_data
 from riskwatch.llm.tiling import drop_leaking, leaks
-from riskwatch.llm.token_archive import TokenFile, read_archive, train_dictionary, write_archive
+from riskwatch.llm.token_archive import TokenFile, WordTokenizer, read_archive, train_dictionary, write_archive
 from riskwatch.llm.toxicity import THRESHOLD, Reader, drop_toxic, toxicity, train_toxicity, word_shares
 
 KIND = "doc_id long, text string, row string"  # row: a column of a name that operators might use themselves
@@ -76,6 +76,19 @@ def test_token_files_hold_every_document(spark):
         TokenFile(files.first().path, b"other")
 
 
+def test_plain_words_need_only_the_model(monkeypatch):
+    described = tokenizer("word_bpe_49k.json").decode()
+    library, coder = Tokenizer.from_str(described), WordTokenizer(described)
+
+    def same(text: str) -> bool:
+        return np.frombuffer(coder.encode(text, 2), "<u2").tolist() == [*library.encode(text, add_special_tokens=False).ids, 2]
+
+    assert same("it's a.. µ ª İ Ÿ x\x85y <|endoftext|>b 12. e\u0301")
+    monkeypatch.setattr(coder, "tokenizer", None)
+    monkeypatch.setattr(coder, "_by_library", lambda words: [] if not words else pytest.fail(f"not plain: {words}"))
+    assert same("Die Straße, Ünïcödé! ÿ aa aa. AA: tokenization; É\n")
+
+
 def test_trie_links_equal_brute_force():
     draw = np.random.default_rng(1)
     for _ in range(40):
